@@ -1,3 +1,16 @@
-"""DuckDB SQL that states what some results return, written independently of the Spark code, for tests."""
+"""DuckDB SQL stating what results return, written independently of the Spark code, for tests.
 
-ORACLES: dict[str, str] = {}
+Each ``sql/<name>.sql`` file computes the result of the job of the same name over the lending tables registered as
+views under their own names. Reporting dates are written into the SQL as the jobs' defaults.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+ORACLES: dict[str, str] = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+# Results whose row order is part of the result.
+ORDERED = {"ledger_by_effective_date", "top_loans_by_entries"}
