@@ -6,23 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark df for broadcast only if it has at most max_rows rows; otherwise leave the join to the planner.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of df's optimized plan: an upper bound derived from the input files' sizes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most max_rows + 1 rows, so it is cheap for the small tables it is meant for.
+
+def broadcast_bounded(df: DataFrame, max_bytes: int) -> DataFrame:
+    """Mark df for broadcast only if its estimated size is at most max_bytes; otherwise leave the join alone.
+
+    The estimate comes from file sizes and never undercounts a scan, a filter or a projection, so a table that
+    grows past the bound falls back to a shuffled join instead of overflowing executor memory.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
-# The four lookup tables are fixed in size (tens of rows). Anything above this bound is not a lookup.
-LOOKUP_MAX_ROWS = 100_000
+# The four lookup tables are fixed in size (tens of rows, a few kilobytes of Parquet).
+LOOKUP_MAX_BYTES = 8 * 1024 * 1024
 
 
 def lookup(df: DataFrame) -> DataFrame:
     """A lookup table, broadcast after its size check."""
-    return broadcast_bounded(df, LOOKUP_MAX_ROWS)
+    return broadcast_bounded(df, LOOKUP_MAX_BYTES)
 
 
 def first_match(child: DataFrame, key: str, order: str, values: list[str], where: Column | None = None) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drawline.operators.joins import broadcast_bounded
 from drawline.session import cut_lineage
 
 _PID = "_seq_pid"
@@ -73,8 +72,9 @@ def number_within_key(
         .withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
         .select(_PID, key, "_offset")
     )
-    # A key spans partitions only if it is the first or last key of a partition: at most 2 rows per partition.
-    offsets = broadcast_bounded(offsets, max_rows=2 * max(parts, 1) + 2)
+    # A key spans partitions only if it is the first or last key of a partition, so the offsets have at most
+    # two rows per partition: a bound set by the partition count, not by the data.
+    offsets = F.broadcast(offsets)
     return (
         local.join(offsets, [_PID, key], "left")
         .withColumn(out, (F.col(_LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))

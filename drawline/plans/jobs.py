@@ -369,15 +369,18 @@ def lending_tables_load(spark: SparkSession, root: str, out: str | None = None)
                 F.lit(name).alias("table_name"), "reason", F.to_json(F.struct(*data_cols)).alias("row")
             )
         )
-        read = getattr(t, name).agg(F.count(F.lit(1)).alias("rows_read"))
-        kept = rows.agg(F.count(F.lit(1)).alias("_once"), F.count("reason").alias("rows_quarantined"))
+        # Raw rows and kept-once rows are stacked and counted in one aggregate.
+        read = getattr(t, name).select(F.lit(1).alias("_r"), F.lit(0).alias("_o"), F.lit(0).alias("_q"))
+        once = rows.select(F.lit(0).alias("_r"), F.lit(1).alias("_o"), F.col("reason").isNotNull().cast("int").alias("_q"))
         summaries.append(
-            read.join(kept, how="inner").select(
+            read.unionByName(once)
+            .agg(F.sum("_r").alias("rows_read"), F.sum("_o").alias("_once"), F.sum("_q").alias("rows_quarantined"))
+            .select(
                 F.lit(name).alias("table_name"),
-                "rows_read",
-                (F.col("rows_read") - F.col("_once")).alias("repeats_dropped"),
-                "rows_quarantined",
-                (F.col("_once") - F.col("rows_quarantined")).alias("rows_kept"),
+                F.col("rows_read").cast("long").alias("rows_read"),
+                (F.col("rows_read") - F.col("_once")).cast("long").alias("repeats_dropped"),
+                F.col("rows_quarantined").cast("long").alias("rows_quarantined"),
+                (F.col("_once") - F.col("rows_quarantined")).cast("long").alias("rows_kept"),
             )
         )
     reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").parquet(f"{folder}/quarantine")

@@ -7,8 +7,6 @@ Parquet scan reads only the declared columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,33 +80,44 @@ def typed(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one lending table from ``{root}/{name}.parquet`` with its declared column types."""
-    return typed(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), name)
+    """Read one lending table from ``{root}/{name}.parquet`` with its declared column types.
+
+    The declared schema is given to the reader, so no file footers are read to infer it; the cast keeps the result
+    on the declared types when a file stores a narrower one.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    return typed(spark.read.schema(SCHEMAS[name]).parquet(path), name)
 
 
-@dataclass
 class LendingTables:
-    """The ten lending tables as lazy DataFrames.
+    """The ten lending tables as lazy DataFrames, each read on first use.
 
     ``loan_terms`` and ``installments`` may hold exact repeated rows; ``terms`` and ``schedule`` are the
     deduplicated views that every result uses.
     """
 
-    loans: DataFrame
-    loan_terms: DataFrame
-    draw_requests: DataFrame
-    installments: DataFrame
-    activities: DataFrame
-    entries: DataFrame
-    activity_types: DataFrame
-    entry_types: DataFrame
-    accounts: DataFrame
-    ledgers: DataFrame
-    _cache: dict = field(default_factory=dict, repr=False)
+    def __init__(self, spark: SparkSession | None = None, root: str | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(SCHEMAS)
+        if unknown:
+            raise ValueError(f"not lending tables: {sorted(unknown)}")
+        self._spark = spark
+        self._root = root
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._root is None:
+                raise AttributeError(f"table {name} was not given")
+            self._frames[name] = read_table(self.spark, self._root, name)
+        return self._frames[name]
 
     @property
     def spark(self) -> SparkSession:
-        return self.loans.sparkSession
+        if self._spark is not None:
+            return self._spark
+        return next(iter(self._frames.values())).sparkSession
 
     @property
     def terms(self) -> DataFrame:
@@ -122,14 +131,14 @@ class LendingTables:
 
     def replace(self, **frames: DataFrame) -> "LendingTables":
         """A copy with some tables swapped, for example restricted to a set of loans."""
-        current = {name: getattr(self, name) for name in LENDING_TABLES}
+        current = {name: getattr(self, name) for name in LENDING_TABLES if name not in frames}
         current.update(frames)
-        return LendingTables(**current)
+        return LendingTables(self._spark, None, **current)
 
 
 def load_lending_tables(spark: SparkSession, root: str) -> LendingTables:
-    """Read all ten lending tables from one folder."""
-    return LendingTables(**{name: read_table(spark, root, name) for name in LENDING_TABLES})
+    """The ten lending tables under one folder, each read when first used."""
+    return LendingTables(spark, root)
 
 
 def inline_table(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
