@@ -1,9 +1,9 @@
 """Incremental maintenance: merging ledger corrections by entry id, and refreshing the survival table for the
 loans that new rows touch.
 
-Both keep their target as a Parquet table merged with ``streaming.sinks.upsert_by_key``: a merge rewrites only the
-buckets its keys fall in, commits atomically, and can be repeated without changing the result, so the target
-survives restarts between merges.
+Both keep their target as a Parquet table merged with ``streaming.sinks.upsert_by_key``: a merge appends a new
+version of only the buckets its keys fall in, becomes visible when its log rows are written, and can be repeated
+without changing the result, so the target survives restarts between merges.
 """
 
 from __future__ import annotations
@@ -37,6 +37,11 @@ def enriched_ledger(spark: SparkSession, target: str) -> DataFrame:
     return read_table(spark, target)
 
 
+def stored_survival(spark: SparkSession, target: str) -> DataFrame:
+    """The live rows of a survival table kept by ``store_survival`` and ``refresh_survival``."""
+    return read_table(spark, target)
+
+
 def touched_loans(t: LendingTables, new: dict[str, DataFrame]) -> DataFrame:
     """Loans named by new activities, entries (through their activity), draw requests or installments."""
     parts = []

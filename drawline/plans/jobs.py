@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, root)`` plus keyword parameters with the reporting defaults, so a scheduler or a
 notebook can call any of them the same way. Jobs that keep intermediate tables write them under the shared
-checkpoint folder (``spark.checkpoint.dir``) or under the folder given as ``out``.
+checkpoint folder (``spark.checkpoint.dir``), in a new folder for each run, or under the folder given as ``out``,
+which must not exist yet. No job replaces or removes files that are already there.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from drawline.operators import (
     survival,
 )
 from drawline.plans.lending import REPORT_DATE, LendingReport, utilization_ratios
-from drawline.session import checkpoint_root, configure
+from drawline.session import configure, scratch_path
 from drawline.sources.staging import export_result, stage_table, staging_folder
 from drawline.sources.tables import LENDING_TABLES, LendingTables, load_lending_tables
 
@@ -37,7 +38,8 @@ def _tables(spark: SparkSession, root: str) -> LendingTables:
 
 
 def output_folder(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_root(spark)}/drawline-output/{job}"
+    """A new folder for the written results of one run of a job, under the shared checkpoint root."""
+    return scratch_path(spark, f"output-{job}")
 
 
 # Draws ---------------------------------------------------------------------------------------------------------
@@ -116,7 +118,7 @@ def ledger_by_effective_date(spark: SparkSession, root: str, out: str | None = N
     ordered = ledger.sort_ledger(ledger.ledger_enrich(_tables(spark, root)))
     path = out or output_folder(spark, "ledger_by_effective_date")
     # A global sort range-partitions the rows, so the written part files are in order, one range each.
-    ordered.write.mode("overwrite").parquet(path)
+    ordered.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     return ledger.sort_ledger(written).select(
         "entry_id", "loan_id", "accounting_date", "effective_date", "activity_id", "amount"
@@ -195,7 +197,7 @@ def draw_utilization(spark: SparkSession, root: str, out: str | None = None, on_
     at_draw = stage_table(report.principal_at_draw(), "draw_principal_ar", folder)
     result = utilization_ratios(at_draw, amounts, report.n_draws, on_zero)
     path = f"{folder}/draw_utilization"
-    result.write.mode("overwrite").parquet(path)
+    result.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -289,7 +291,7 @@ def survival_table(spark: SparkSession, root: str, as_of: str = REPORT_DATE, out
     folder = out or output_folder(spark, "survival")
     report = LendingReport(_tables(spark, root), as_of=as_of, stage=True, stage_folder=f"{folder}/staged")
     path = f"{folder}/survival_table"
-    report.survival.write.mode("overwrite").parquet(path)
+    report.survival.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -361,7 +363,7 @@ def lending_tables_load(spark: SparkSession, root: str, out: str | None = None)
     for name in LENDING_TABLES:
         rows = flagged[name]
         data_cols = [c for c in rows.columns if c != "reason"]
-        rows.where(F.col("reason").isNull()).select(*data_cols).write.mode("overwrite").parquet(
+        rows.where(F.col("reason").isNull()).select(*data_cols).write.mode("errorifexists").parquet(
             f"{folder}/clean/{name}"
         )
         quarantined.append(
@@ -383,7 +385,7 @@ def lending_tables_load(spark: SparkSession, root: str, out: str | None = None)
                 (F.col("_once") - F.col("rows_quarantined")).cast("long").alias("rows_kept"),
             )
         )
-    reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    reduce(DataFrame.unionByName, quarantined).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return reduce(DataFrame.unionByName, summaries)
 
 
@@ -392,8 +394,8 @@ def ledger_quarantine(spark: SparkSession, root: str, out: str | None = None) ->
     folder = out or output_folder(spark, "ledger_quarantine")
     t = _tables(spark, root)
     path = f"{folder}/quarantine"
-    quality.ledger_quarantine(t).write.mode("overwrite").parquet(path)
-    quality.clean_ledger_entries(t).write.mode("overwrite").parquet(f"{folder}/clean_entries")
+    quality.ledger_quarantine(t).write.mode("errorifexists").parquet(path)
+    quality.clean_ledger_entries(t).write.mode("errorifexists").parquet(f"{folder}/clean_entries")
     return spark.read.parquet(path)
 
 
@@ -402,9 +404,9 @@ def loan_terms_dedup(spark: SparkSession, root: str, out: str | None = None) ->
     folder = out or output_folder(spark, "loan_terms_dedup")
     path = f"{folder}/loan_terms"
     deduped = quality.loan_terms_dedup(_tables(spark, root).loan_terms)
-    deduped.write.mode("overwrite").parquet(path)
+    deduped.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
-    written.where(F.col("copies") > 1).write.mode("overwrite").parquet(f"{folder}/repeated_loans")
+    written.where(F.col("copies") > 1).write.mode("errorifexists").parquet(f"{folder}/repeated_loans")
     return written
 
 

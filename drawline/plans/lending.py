@@ -8,7 +8,7 @@
 * ``outcomes``: per loan, first default and maturity from the installment schedule.
 
 With ``stage=True`` the draw sequence, the account classes and the enriched ledger are written once as staged
-tables (replaced on a rerun), and the balances are rebuilt from the staged ledger.
+tables in a new folder of the run (or ``stage_folder``), and the balances are rebuilt from the staged ledger.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawline.operators import balances, draws, installments, ledger, survival
-from drawline.sources.staging import stage_table
+from drawline.sources.staging import stage_table, staging_folder
 from drawline.sources.tables import TOTAL, LendingTables
 
 # The reporting date of the jobs. Results are repeatable for a fixed date; pass as_of=None for today.
@@ -69,7 +69,11 @@ class LendingReport:
         self.stage_folder = stage_folder
 
     def _staged(self, df: DataFrame, name: str) -> DataFrame:
-        return stage_table(df, name, self.stage_folder) if self.stage else df
+        if not self.stage:
+            return df
+        if self.stage_folder is None:
+            self.stage_folder = staging_folder(df.sparkSession)
+        return stage_table(df, name, self.stage_folder)
 
     @cached_property
     def wide(self) -> DataFrame:

@@ -8,13 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job wants: adaptive execution with skew-join splitting (a master credit line holds a tenth of the
-# ledger), UTC dates, and dynamic partition overwrite so that merges replace only the partitions they touch.
+# ledger) and UTC dates.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

@@ -1,41 +1,42 @@
 """Staged tables and result delivery.
 
 A staged table is an intermediate result that several later results read. It is written once to a folder, read
-back, and registered under a name; running the job again replaces it. Writing it (rather than caching it) cuts the
-lineage and keeps it when an executor is lost.
+back, and registered under a name; running the job again writes a new folder and points the name at it. Writing
+it (rather than caching it) cuts the lineage and keeps it when an executor is lost. Nothing here replaces or
+removes files: every write goes to a folder that does not exist yet.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from drawline.session import checkpoint_root
+from drawline.session import scratch_path
 
 
 def staging_folder(spark, job: str = "lending") -> str:
-    """The default folder for the staged tables of a job, under the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/drawline-staged/{job}"
+    """A new folder for the staged tables of one run of a job, under the shared checkpoint root."""
+    return scratch_path(spark, f"staged-{job}")
 
 
 def stage_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Write df as ``{folder}/{name}``, replacing an earlier run, and register it as a temporary view ``name``."""
+    """Write df as ``{folder}/{name}`` (which must not exist yet) and register it as a temporary view ``name``."""
     spark = df.sparkSession
     folder = folder or staging_folder(spark)
     path = f"{folder.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     staged = spark.read.parquet(path)
     staged.createOrReplaceTempView(name)
     return staged
 
 
 def drop_staged(spark, name: str) -> None:
-    """Forget a staged table's name (its files stay until the next run replaces them)."""
+    """Forget a staged table's name (its files stay where they were written)."""
     spark.catalog.dropTempView(name)
 
 
 def export_result(df: DataFrame, path: str, sort_within: list[str] | None = None) -> int:
-    """Write a result as Parquet, replacing an earlier run, and return its row count as written."""
+    """Write a result as Parquet to a new folder and return its row count as written."""
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path).count()

@@ -1,23 +1,35 @@
 """A keyed upsert sink on plain Parquet, for streaming results and incremental merges.
 
-The table is partitioned by a bucket column derived from the key. A merge reads only the buckets its rows touch,
-replaces the rows whose keys it carries, and rewrites those buckets with dynamic partition overwrite: Spark writes
-them to a staging folder and swaps them in at job commit, so a failed merge leaves the table as it was and a
-retried merge gives the same table.
+The table is partitioned by a bucket column derived from the key and by a version column. A merge reads only the
+live rows of the buckets its keys fall in, replaces the rows whose keys it carries, and appends the resulting
+buckets as a new version; nothing already in the table is rewritten or removed. A small log beside the data
+(``{path}/_log``) records which buckets each merge wrote, and is appended after the data, so:
+
+* the live rows of a bucket are those of the newest version the log names for it (a bucket a merge emptied has
+  a logged version with no rows);
+* a merge that fails before its log rows are written leaves files no reader sees, and the table is as it was;
+* a retried merge reads the same live rows and writes the same rows again under a newer version.
+
+Old versions stay on storage until an operator's retention step removes them. One writer per table is assumed,
+as with one stream per output folder.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BUCKET = "_bucket"
+VERSION = "_version"
+LOG = "_log"
 DEFAULT_BUCKETS = 16
 
 
 def hash_bucket(keys: list[str], buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
 
 
 def range_bucket(key: str, width: int) -> Column:
@@ -25,13 +37,44 @@ def range_bucket(key: str, width: int) -> Column:
     return F.floor(F.col(key) / F.lit(width)).cast("long")
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+def _log_path(path: str) -> str:
+    return f"{path.rstrip('/')}/{LOG}"
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def live_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """One row per bucket ever written: the version of its newest merge."""
+    log = _read(spark, _log_path(path))
+    if log is None:
+        return None
+    return log.groupBy(F.col(BUCKET).cast("long").alias(BUCKET)).agg(F.max(VERSION).cast("long").alias(VERSION))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The live rows of the table at path, with the bucket column; None before the first merge wrote rows."""
+    live = live_versions(spark, path)
+    data = _read(spark, path) if live is not None else None
+    if data is None:
+        return None
+    data = data.withColumn(BUCKET, F.col(BUCKET).cast("long")).withColumn(VERSION, F.col(VERSION).cast("long"))
+    # The live-version table has one row per bucket, so the semi join keeps the table's own partitioning of work.
+    return data.join(live, [BUCKET, VERSION], "left_semi").drop(VERSION)
+
+
+def _next_version(spark: SparkSession, path: str) -> int:
+    """A version newer than every logged one: the current time in microseconds, or one more than the newest."""
+    log = _read(spark, _log_path(path))
+    newest = log.agg(F.max(VERSION)).first()[0] if log is not None else None
+    now = time.time_ns() // 1000
+    return now if newest is None else max(now, int(newest) + 1)
+
+
 def upsert_by_key(
     batch: DataFrame, path: str, keys: list[str], bucket: Column | None = None, replaced: DataFrame | None = None
 ) -> None:
@@ -44,17 +87,22 @@ def upsert_by_key(
     bucket = hash_bucket(keys) if bucket is None else bucket
     incoming = batch.withColumn(BUCKET, bucket)
     gone = (incoming if replaced is None else replaced.withColumn(BUCKET, bucket)).select(*keys, BUCKET)
+    touched = gone.select(BUCKET).unionByName(incoming.select(BUCKET)).distinct()
     current = read_current(spark, path)
     if current is None:
         merged = incoming
     else:
-        touched = gone.select(BUCKET).unionByName(incoming.select(BUCKET)).distinct()
-        # The touched bucket list is tiny; adaptive execution broadcasts it once its runtime size is known.
+        # The touched bucket list is small; adaptive execution broadcasts it once its runtime size is known.
         kept = current.join(touched, BUCKET, "left_semi").join(gone, [*keys, BUCKET], "left_anti")
         merged = kept.unionByName(incoming.select(*current.columns))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    version = F.lit(_next_version(spark, path)).cast("long")
+    merged.withColumn(VERSION, version).write.mode("append").partitionBy(BUCKET, VERSION).parquet(path)
+    touched.withColumn(VERSION, version).coalesce(1).write.mode("append").parquet(_log_path(path))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The live rows of the merged table, without the bucket column."""
+    current = read_current(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no merged rows at {path}")
+    return current.drop(BUCKET)
