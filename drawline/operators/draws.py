@@ -6,6 +6,8 @@ numbered by ``draw_request_id``, not by funding date, so gaps between consecutiv
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +27,15 @@ def funded(draw_requests: DataFrame) -> DataFrame:
     return draw_requests.where(F.col("pending") == F.lit(False))
 
 
-def first_draws(draw_requests: DataFrame, n_draws: int = N_DRAWS) -> DataFrame:
+def first_draws(draw_requests: DataFrame, n_draws: int = N_DRAWS, by_date: bool = False) -> DataFrame:
     """The first n_draws funded draws of each loan by id, long form: loan_id, n, id, funding_date, amount.
 
+    With ``by_date`` the draws are numbered by funding date instead (undated draws last, ties by id).
     The rank filter becomes a per-key limit that Spark applies before and after the shuffle, so a loan with a very
     large number of draws ships at most n_draws rows per map task.
     """
-    w = Window.partitionBy("loan_id").orderBy("draw_request_id")
+    order = [F.col("funding_date").asc_nulls_last(), F.col("draw_request_id")] if by_date else ["draw_request_id"]
+    w = Window.partitionBy("loan_id").orderBy(*order)
     return (
         funded(draw_requests)
         .select("loan_id", "draw_request_id", "funding_date", "amount", F.row_number().over(w).alias("n"))
@@ -85,6 +89,27 @@ def draw_sequence(wide: DataFrame, n_draws: int = N_DRAWS) -> DataFrame:
     return wide.select(*draw_sequence_columns(n_draws))
 
 
+def draw_sequence_by_date(t: LendingTables, n_draws: int = N_DRAWS) -> DataFrame:
+    """The draw sequence with draws numbered by funding date, and whether that order differs from the id order.
+
+    One row per loan with terms: the ids of its first n_draws funded draws by funding date (undated draws last,
+    ties by id), the days between consecutive ones, and ``order_changed``, true when any of the n_draws positions
+    holds a different draw than under the id order. It sizes how much numbering by id moves gaps and balances.
+    """
+    by_date = widen_draws(first_draws(t.draw_requests, n_draws, by_date=True), n_draws)
+    by_id = widen_draws(first_draws(t.draw_requests, n_draws), n_draws).select(
+        "loan_id", *[F.col(f"draw{k}").alias(f"_by_id{k}") for k in range(1, n_draws + 1)]
+    )
+    same = [F.col(f"draw{k}").eqNullSafe(F.col(f"_by_id{k}")) for k in range(1, n_draws + 1)]
+    changed = ~reduce(lambda a, b: a & b, same)
+    return (
+        loans_with_terms(t)
+        .join(by_date, "loan_id", "left")
+        .join(by_id, "loan_id", "left")
+        .select(*draw_sequence_columns(n_draws), changed.alias("order_changed"))
+    )
+
+
 def draw_amounts(wide: DataFrame, n_draws: int = N_DRAWS) -> DataFrame:
     """Original credit limit and the amounts of the first n_draws funded draws, per loan with terms."""
     return wide.select(

@@ -51,6 +51,11 @@ def draw_sequence(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return report.draw_sequence()
 
 
+def draw_sequence_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """The draw sequence numbered by funding date, flagging loans whose order differs from the id order."""
+    return draws.draw_sequence_by_date(_tables(spark, root))
+
+
 def draw_amounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Credit limit and first six draw amounts per loan with terms; staged for utilization."""
     report = LendingReport(_tables(spark, root))
