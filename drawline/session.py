@@ -16,9 +16,15 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Settings that can only be given when the session is built. Call-site capture for DataFrame error messages is off:
+# it costs a JVM round trip per column expression, and the wide reports build hundreds of them.
+BUILDER_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply RECOMMENDED_CONF to a running session."""
+    """Apply RECOMMENDED_CONF to a running session (BUILDER_CONF must be passed to the session builder)."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark
