@@ -342,11 +342,14 @@ def lending_report_run(spark: SparkSession, root: str, as_of: str = REPORT_DATE,
     """The whole lending script as one job: preview, utilization and survival table, written as tables.
 
     The draw sequence, the account classes and the enriched ledger are staged once and shared by the three
-    results. Returns one row per delivered result with the number of rows written.
+    results; the daily principal movement is staged as well, because utilization and the survival table both read
+    it. Returns one row per delivered result with the number of rows written.
     """
     folder = out or output_folder(spark, "lending_report")
-    report = LendingReport(_tables(spark, root), as_of=as_of, stage=True, stage_folder=f"{folder}/staged")
-    _ = report.wide, report.account_classes, report.enriched
+    report = LendingReport(
+        _tables(spark, root), as_of=as_of, stage=True, stage_folder=f"{folder}/staged", stage_daily=True
+    )
+    _ = report.wide, report.account_classes, report.enriched, report.daily
     results = {
         "draw_amounts_preview": report.draw_amounts_preview(100),
         "draw_utilization": report.draw_utilization(),

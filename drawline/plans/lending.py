@@ -8,7 +8,9 @@
 * ``outcomes``: per loan, first default and maturity from the installment schedule.
 
 With ``stage=True`` the draw sequence, the account classes and the enriched ledger are written once as staged
-tables in a new folder of the run (or ``stage_folder``), and the balances are rebuilt from the staged ledger.
+tables in a new folder of the run (or ``stage_folder``), and the balances are rebuilt from the staged ledger. With
+``stage_daily=True`` as well, the daily movement is staged too, so that several balance results read one small
+per-loan-day table instead of each aggregating the whole enriched ledger again.
 """
 
 from __future__ import annotations
@@ -58,6 +60,7 @@ class LendingReport:
         ledger_name: str = ledger.LEDGER,
         stage: bool = False,
         stage_folder: str | None = None,
+        stage_daily: bool = False,
     ):
         self.t = tables
         self.as_of = as_of
@@ -67,6 +70,7 @@ class LendingReport:
         self.ledger_name = ledger_name
         self.stage = stage
         self.stage_folder = stage_folder
+        self.stage_daily = stage_daily
 
     def _staged(self, df: DataFrame, name: str) -> DataFrame:
         if not self.stage:
@@ -90,7 +94,8 @@ class LendingReport:
     @cached_property
     def daily(self) -> DataFrame:
         if self.stage:
-            return ledger.daily_from_enriched(self.enriched)
+            daily = ledger.daily_from_enriched(self.enriched)
+            return self._staged(daily, "daily_principal") if self.stage_daily else daily
         return ledger.daily_principal_deltas(self.t, self.product_id, self.ledger_name)
 
     @cached_property

@@ -85,6 +85,20 @@ def test_lending_report_run_counts(spark, root):
     assert again == got
 
 
+def test_lending_report_run_writes_the_standalone_results(spark, testdata, tmp_path):
+    root = f"{testdata}/odd"
+    out = str(tmp_path / "report")
+    jobs.lending_report_run(spark, root, out=out)
+    for name, standalone in [
+        ("draw_utilization", jobs.draw_utilization(spark, root)),
+        ("survival_table", jobs.survival_table(spark, root)),
+    ]:
+        written = spark.read.parquet(f"{out}/{name}")
+        assert written.columns == standalone.columns
+        assert written.exceptAll(standalone).count() == 0, name
+        assert standalone.exceptAll(written).count() == 0, name
+
+
 def test_lending_tables_load_balances(spark, testdata):
     root = f"{testdata}/odd"
     got = {r["table_name"]: r for r in jobs.lending_tables_load(spark, root).collect()}
