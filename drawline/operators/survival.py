@@ -97,6 +97,8 @@ def kaplan_meier_default(survival: DataFrame, as_of: str | None) -> DataFrame:
         .where(F.col("t") >= 0)
     )
     per_t = times.groupBy("t").agg(F.count(F.lit(1)).alias("n"), F.count_if("e").alias("events"))
+    # One row per distinct day count: bounded by the calendar span of the book (thousands of rows however many
+    # loans), so the two running windows over the whole curve stay small.
     later = Window.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
     curve = per_t.withColumn("at_risk", F.sum("n").over(later)).where(F.col("events") > 0)
     upto = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
