@@ -38,11 +38,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(1)
-def _byte_values() -> np.ndarray:
-    """A 64-bit value for each byte; capital and small ASCII letters share theirs."""
+@lru_cache(2)
+def _byte_values(fold: bool) -> np.ndarray:
+    """A 64-bit value for each byte; with fold, capital and small ASCII letters share theirs."""
     values = mix(np.arange(1, 257, dtype=np.uint64))
-    values[0x41:0x5B] = values[0x61:0x7B]
+    if fold:
+        values[0x41:0x5B] = values[0x61:0x7B]
     return values
 
 
@@ -55,7 +56,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def slice_hashes(block: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of each slice of a byte array, from differences of one running sum."""
+    up, down = _powers(max(BLOCK_BYTES, 1 << int(max(len(block), 1) - 1).bit_length()) + 1)
+    sums = np.zeros(len(block) + 1, np.uint64)
+    np.cumsum(_byte_values(fold)[block] * up[: len(block)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the n + 1 bounds of its texts in them; a null is an empty text."""
     if column.null_count:
         column = column.fill_null("")
@@ -68,7 +77,7 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of texts as (index of the first text, word hashes of all texts in turn, their n + 1 bounds)."""
-    data, offsets = _bytes(column)
+    data, offsets = text_bytes(column)
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
@@ -82,11 +91,7 @@ def word_hashes(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int,
         begins[edges] = inside[edges]  # a text's first word starts anew even if the text before it ended in a word
         starts = np.flatnonzero(begins)
         ends_in = np.flatnonzero(inside[:-1] & (~inside[1:] | begins[1:])) + 1
-        size = max(BLOCK_BYTES, 1 << int(max(len(block), 1) - 1).bit_length()) + 1
-        up, down = _powers(size)
-        sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_byte_values()[block] * up[: len(block)], out=sums[1:])
-        yield first, mix((sums[ends_in] - sums[starts]) * down[starts]), np.searchsorted(starts, bounds)
+        yield first, slice_hashes(block, starts, ends_in), np.searchsorted(starts, bounds)
         first = last
 
 
@@ -96,17 +101,8 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
         return hashes
     length = min(length, len(hashes))
     n = len(hashes) - length + 1
-    out = np.zeros(n, np.uint64)
+    out = np.zeros_like(hashes[:n])
     for i in range(length):
         out += hashes[i : i + n] * np.uint64(pow(_BASE, 2 * i + 1, 1 << 64))
     return mix(out ^ np.uint64(length))
 
-
-def word_counts(column: pa.Array, word_bytes: np.ndarray) -> np.ndarray:
-    """The number of words of each text."""
-    data, offsets = _bytes(column)
-    counts = np.zeros(len(column), np.int64)
-    for i in range(len(column)):
-        inside = word_bytes[data[offsets[i] : offsets[i + 1]]]
-        counts[i] = np.count_nonzero(inside[1:] & ~inside[:-1]) + bool(len(inside) and inside[0])
-    return counts
