@@ -9,8 +9,10 @@ one. Sets are compared only within classes of about equal size, which fix k.
 2. Signatures that only one node has are dropped.
 3. In every signature's group each node is compared with the group's most central node only, so a group of n copies
    costs n comparisons, not n * n.
-4. Pairs of a group that are still in different components are compared too, unless shingles that no other node has
-   already rule out the similarity.
+4. Pairs of a group that are still in different components are compared too, unless their sketches rule out the
+   similarity. A sketch has a bit for each of 1024 ranges of hashes, set if the range holds an odd number of the set's
+   elements. Every element that only one of two sets has changes one bit, so the sets differ in as many elements at
+   least as their sketches do in bits.
 
 Similarities are computed on whole sets, so no link between different texts is lost and none is invented.
 """
@@ -22,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawline.llm.components import connected_components
@@ -31,6 +33,7 @@ from drawline.session import cut_lineage
 
 BAND = 1.3  # ratio of the largest to the smallest set size of a class
 LEVELS = 4  # independent partitionings for sets that leave too many partitions empty
+SKETCH_LONGS = 16
 _TINY = 1e-9
 
 
@@ -121,22 +124,37 @@ def _fingerprints(docs: DataFrame, shingle: int, similarity: float) -> DataFrame
     return docs.select(document_key(), "doc_id", "text").mapInArrow(work, schema)
 
 
-def document_key():
+def document_key() -> Column:
     """A 64-bit key of a document's id and text, named row. Rows alike in both share it and count as one document."""
     return F.xxhash64("doc_id", "text").alias("row")
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    bits = (64 * SKETCH_LONGS).bit_length() - 1
+    odd = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _node_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
-    """Rows (node, shingles) for nodes (row, node), read from the text of one document each."""
+    """Rows (node, shingles, size, sketch) for nodes (row, node), read from the text of one document each."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sets = list(_sets(batch.column("text"), shingle))
+            sizes = pa.array(map(len, sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), _lists(list(_sets(batch.column("text"), shingle)))], ["node", "shingles"]
+                [batch.column("node"), _lists(sets), sizes, _lists([_sketch(own) for own in sets])], ["node", "shingles", "size", "sketch"]
             )
 
     texts = docs.select(document_key(), "text").join(nodes, "row").select("node", "text")
-    return texts.mapInArrow(work, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
+    schema = "node bigint, shingles array<bigint>, size bigint, sketch array<bigint>"
+    return texts.mapInArrow(work, schema).dropDuplicates(["node"])
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """Whether the sketches of a and b allow their sets to be similar."""
+    differ = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
+    return differ <= (1 - similarity) / (1 + similarity) * (F.col("size_a") + F.col("size_b")) + _TINY
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -162,8 +180,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     prints = cut_lineage(_fingerprints(docs, shingle, similarity), spark, "fingerprints")
 
     signed = prints.select(F.explode("signatures").alias("signature"), "node")
-    group = F.min("node").over(w := _by("signature")) != F.max("node").over(w)
-    shared = signed.withColumn("_shared", group).where("_shared").select("signature", "node").distinct()
+    group = Window.partitionBy("signature")
+    several = F.min("node").over(group) != F.max("node").over(group)
+    shared = signed.withColumn("several", several).where("several").select("signature", "node").distinct()
     shared = cut_lineage(shared, spark, "signatures")
 
     nodes = shared.select("node").distinct().join(prints.where(F.size("signatures") > 0), "node")
@@ -174,11 +193,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     central = shared.join(sizes, "signature").groupBy("node").agg(F.sum("size").alias("weight"))
     hubs = shared.join(central, "node").groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
     stars = shared.join(hubs, "signature").where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    links = cut_lineage(_links(stars, sets, similarity), spark, "links")
-    roots = connected_components(links)
+    a, b = _sides(sets.select("node", "size", "sketch"))
+    stars = stars.join(a, stars["a"] == a["node_a"]).join(b, stars["b"] == b["node_b"]).where(_may_be_similar(similarity))
+    roots = connected_components(_links(stars.select("a", "b"), sets, similarity))
 
-    rest = cut_lineage(_links(_open_pairs(shared, sets, roots, similarity), sets, similarity), spark, "links")
-    roots = connected_components(links.union(rest))
+    rest = _links(_open_pairs(shared, sets, roots, similarity), sets, similarity)
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
     rows = prints.drop("signatures").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = rows.where("node is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -187,34 +207,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     return named.select("row", "doc_id", "n_shingles", F.col("root").alias("node"), own.alias("component_id"))
 
 
-def _by(*keys: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*keys)
+def _sides(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two copies of a table for the two sides of a pair, with columns named after the side; signature stays."""
+    a, b = (nodes.select(*[F.col(c).alias(c if c == "signature" else f"{c}_{side}") for c in nodes.columns]) for side in "ab")
+    return a, b
 
 
 def _open_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) that share a signature, lie in different components and may still be similar.
-
-    A shingle that no other node of an open group has can't be common to a pair, which bounds its similarity.
-    """
-    spark = shared.sparkSession
+    """Pairs (a, b) that share a signature, lie in different components and may still be similar."""
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     placed = placed.join(several.where("low != high").select("signature"), "signature")
-    placed = cut_lineage(placed, spark, "open")
-    held = sets.join(placed.select("node").distinct(), "node", "left_semi")
-    own = held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = own.agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-    own = own.groupBy("node").agg(F.count("*").alias("own"))
-    reach = held.select("node", F.size("shingles").alias("size")).join(own, "node", "left")
-    reach = reach.select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("most"))
-    reach = reach.where(F.col("most") >= similarity * F.col("size") - _TINY)
-    placed = cut_lineage(placed.join(reach, "node"), spark, "open")
-    a, b = (placed.select("signature", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "root", "size", "most")]) for k in "ab")
-    most = F.least("most_a", "most_b")
-    may = most >= similarity * (F.col("size_a") + F.col("size_b") - most) - _TINY
-    pairs = a.join(b, (a["signature"] == b["signature"]) & (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & may)
+    placed = cut_lineage(placed.join(sets.select("node", "size", "sketch"), "node"), shared.sparkSession, "open")
+    a, b = _sides(placed)
+    apart = (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
+    pairs = a.join(b, (a["signature"] == b["signature"]) & apart & _may_be_similar(similarity))
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
