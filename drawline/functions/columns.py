@@ -92,11 +92,6 @@ def normalized_frequency(freq: Column) -> Column:
     return F.lower(F.regexp_replace(freq, r"^\s+|\s+$", ""))
 
 
-def money_total(c: Column) -> Column:
-    """Cast a sum of money to decimal(38,2)."""
-    return c.cast(TOTAL)
-
-
 def zero_if_null_total(c: Column) -> Column:
     """A money total as decimal(38,2), 0.00 when NULL."""
     return F.coalesce(c.cast(TOTAL), F.lit(0).cast(TOTAL))

@@ -9,8 +9,8 @@ A link goes from an activity with ``cancels_activity_id`` to that activity when
 * "In effect" is evaluated from the leaves up: an activity is in effect iff none of the activities that link to it
   is in effect. Each round resolves the activities whose cancellers are all resolved (or one of which is in effect).
 
-Both loops run joins on the shrinking unresolved set, write each round to the shared checkpoint folder to keep the
-plan short, and only bring single counts to the driver.
+Both loops carry only unresolved activities from round to round. Each round's outcome is written once to the shared
+checkpoint folder, and only single counts come to the driver.
 """
 
 from __future__ import annotations
@@ -38,67 +38,53 @@ def cancellation_chains(activities: DataFrame) -> DataFrame:
     spark = activities.sparkSession
     links = cut_lineage(chain_links(activities), spark, "chain-links")
     nodes = links.select("activity_id").union(links.select(F.col("parent_id").alias("activity_id"))).distinct()
-    n_nodes = nodes.count()
-    # A path without a cycle has fewer than n_nodes links; doubling covers it in log2(n_nodes) rounds.
-    max_rounds = max(1, math.ceil(math.log2(max(n_nodes, 2)))) + 1
+    # A path without a cycle has fewer links than there are activities; doubling covers it in as many rounds.
+    max_rounds = max(1, math.ceil(math.log2(max(nodes.count(), 2)))) + 1
 
-    state = nodes.join(links, "activity_id", "left")
-    resolved = state.where(F.col("parent_id").isNull()).select(
-        "activity_id", F.col("activity_id").alias("root_activity_id"), F.lit(0).alias("depth")
-    )
-    pending = state.where(F.col("parent_id").isNotNull()).select(
-        "activity_id", F.col("parent_id").alias("ptr"), F.lit(1).alias("dist")
-    )
-    resolved = cut_lineage(resolved, spark, "chain-roots")
-    pending = cut_lineage(pending, spark, "chain-pending")
+    zero, one = (F.lit(n).cast("long") for n in (0, 1))
+    roots = nodes.join(links, "activity_id", "left_anti").select("activity_id", F.col("activity_id").alias("root"), zero.alias("depth"))
+    resolved = cut_lineage(roots, spark, "chain-roots")
+    pending = links.select("activity_id", F.col("parent_id").alias("ptr"), one.alias("dist"))
     for _ in range(max_rounds):
-        target = resolved.select(F.col("activity_id").alias("ptr"), "root_activity_id", F.col("depth").alias("_d"))
-        hit = pending.join(target, "ptr", "inner").select(
-            "activity_id", "root_activity_id", (F.col("dist") + F.col("_d")).alias("depth")
-        )
-        miss = pending.join(target, "ptr", "left_anti")
+        # Distances on a cycle double in every round, so they need 64 bits.
+        target = resolved.select(F.col("activity_id").alias("ptr"), "root", F.col("depth").alias("_d"))
+        hit = pending.join(target, "ptr", "inner").select("activity_id", "root", (F.col("dist") + F.col("_d")).alias("depth"))
         hop = pending.select(F.col("activity_id").alias("ptr"), F.col("ptr").alias("_next"), F.col("dist").alias("_d"))
-        jumped = miss.join(hop, "ptr", "inner").select(
+        jumped = pending.join(target, "ptr", "left_anti").join(hop, "ptr", "inner").select(
             "activity_id", F.col("_next").alias("ptr"), (F.col("dist") + F.col("_d")).alias("dist")
         )
-        resolved = cut_lineage(resolved.unionByName(hit), spark, "chain-roots")
+        resolved = resolved.unionByName(cut_lineage(hit, spark, "chain-roots"))
         pending = cut_lineage(jumped, spark, "chain-pending")
-        if pending.limit(1).count() == 0:
+        if pending.isEmpty():
             break
 
-    height = resolved.agg(F.max("depth")).first()[0] or 0
-    effect = in_effect(resolved.select("activity_id"), links, height + 2)
-    return resolved.join(effect, "activity_id", "inner").select(
-        "activity_id", "root_activity_id", F.col("depth").cast("int").alias("depth"), "in_effect"
+    return resolved.join(in_effect(resolved.select("activity_id"), links), "activity_id", "inner").select(
+        "activity_id", F.col("root").alias("root_activity_id"), F.col("depth").cast("int").alias("depth"), "in_effect"
     )
 
 
-def in_effect(members: DataFrame, links: DataFrame, max_rounds: int) -> DataFrame:
-    """Per member activity: true iff no member activity linking to it is in effect (leaves are in effect)."""
+def in_effect(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Per member activity: true iff no member activity linking to it is in effect (leaves are in effect).
+
+    ``members`` must be free of cycles; a round that resolves nothing while some are left is an error.
+    """
     spark = members.sparkSession
     edges = links.join(members, "activity_id", "left_semi").select(
         F.col("activity_id").alias("child"), F.col("parent_id").alias("activity_id")
     )
-    status = members.select("activity_id", F.lit(None).cast("boolean").alias("in_effect"))
-    for _ in range(max_rounds):
-        child_status = edges.join(
-            status.select(F.col("activity_id").alias("child"), F.col("in_effect").alias("_c")), "child", "inner"
-        )
-        summary = child_status.groupBy("activity_id").agg(
-            F.count_if(F.col("_c") == F.lit(True)).alias("_on"), F.count_if(F.col("_c").isNull()).alias("_open")
+    waiting = cut_lineage(edges.groupBy("activity_id").agg(F.count("*").alias("open")), spark, "chain-waiting")
+    new = members.join(waiting, "activity_id", "left_anti").select("activity_id", F.lit(True).alias("in_effect"))
+    done = new = cut_lineage(new, spark, "chain-effect")
+    while not waiting.isEmpty():
+        if new.isEmpty():
+            raise RuntimeError("activities that cancel each other in a cycle have no state")
+        told = edges.join(new.withColumnRenamed("activity_id", "child"), "child").groupBy("activity_id").agg(
+            F.count("*").alias("told"), F.bool_or("in_effect").alias("cancelled")
         )
-        status = cut_lineage(
-            status.join(summary, "activity_id", "left").select(
-                "activity_id",
-                F.when(F.col("in_effect").isNotNull(), F.col("in_effect"))
-                .when(F.col("_on").isNull(), F.lit(True))
-                .when(F.col("_on") > 0, F.lit(False))
-                .when(F.col("_open") == 0, F.lit(True))
-                .alias("in_effect"),
-            ),
-            spark,
-            "chain-effect",
-        )
-        if status.where(F.col("in_effect").isNull()).limit(1).count() == 0:
-            break
-    return status.where(F.col("in_effect").isNotNull())
+        state = waiting.join(told, "activity_id", "left")
+        outcome = F.when(F.col("cancelled"), F.lit(False)).when(F.col("open") == F.col("told"), F.lit(True))
+        state = cut_lineage(state.select("activity_id", "open", "told", outcome.alias("in_effect")), spark, "chain-effect")
+        new = state.where("in_effect is not null").select("activity_id", "in_effect")
+        waiting = state.where("in_effect is null").select("activity_id", (F.col("open") - F.coalesce("told", F.lit(0))).alias("open"))
+        done = done.unionByName(new)
+    return done

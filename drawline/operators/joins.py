@@ -14,8 +14,8 @@ def estimated_bytes(df: DataFrame) -> int:
 def broadcast_bounded(df: DataFrame, max_bytes: int) -> DataFrame:
     """Mark df for broadcast only if its estimated size is at most max_bytes; otherwise leave the join alone.
 
-    The estimate comes from file sizes and never undercounts a scan, a filter or a projection, so a table that
-    grows past the bound falls back to a shuffled join instead of overflowing executor memory.
+    The estimate comes from the sizes of compressed files, so rows in memory may take several times as much; the
+    bound leaves room for that. A table that grows past it is joined by a shuffle.
     """
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
@@ -38,8 +38,3 @@ def first_match(child: DataFrame, key: str, order: str, values: list[str], where
     picked = F.min(F.struct(F.col(order).alias("_o"), *[F.col(v) for v in values]))
     return rows.groupBy(key).agg(picked.alias("_m")).select(key, *[F.col(f"_m.{v}").alias(v) for v in values])
 
-
-def last_match(child: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
-    """Per key, the values of the child row with the highest ``order``."""
-    picked = F.max(F.struct(F.col(order).alias("_o"), *[F.col(v) for v in values]))
-    return child.groupBy(key).agg(picked.alias("_m")).select(key, *[F.col(f"_m.{v}").alias(v) for v in values])

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from drawline.functions.columns import (
     account_class,
     is_principal_code,
-    principal_codes,
     signed_principal_delta,
 )
-from drawline.operators.joins import lookup
+from drawline.operators.joins import LOOKUP_MAX_BYTES, estimated_bytes, lookup
 from drawline.sources.tables import TOTAL, LendingTables
 
 PRODUCT_ID = 6
@@ -58,6 +57,12 @@ def entry_accounts(t: LendingTables) -> DataFrame:
     )
 
 
+def entry_account_lookup(t: LendingTables) -> DataFrame:
+    """``entry_accounts``, broadcast if the entry types behind it are small: it has a row for each of them at most."""
+    accounts = entry_accounts(t)
+    return F.broadcast(accounts) if estimated_bytes(t.entry_types) <= LOOKUP_MAX_BYTES else accounts
+
+
 def entry_account_pairs(t: LendingTables) -> DataFrame:
     return entry_accounts(t).select(
         "entry_type_id", "debit_account_cd", "credit_account_cd", "debit_account_type", "credit_account_type"
@@ -70,10 +75,7 @@ def ledger_lines(t: LendingTables, ledger: str | None = LEDGER) -> DataFrame:
     No loan filter yet: ``source_id`` is the loan. ``ledger=None`` keeps every ledger.
     """
     ledgers = t.ledgers if ledger is None else t.ledgers.where(F.col("ledger") == F.lit(ledger))
-    # entry_accounts joins the checked entry_types to unique account ids, so it has at most as many rows.
-    entries = t.entries.join(lookup(ledgers), "ledger_id", "inner").join(
-        F.broadcast(entry_accounts(t)), "entry_type_id", "inner"
-    )
+    entries = t.entries.join(lookup(ledgers), "ledger_id", "inner").join(entry_account_lookup(t), "entry_type_id", "inner")
     activities = t.activities.join(lookup(t.activity_types), "activity_type_id", "inner")
     return entries.join(activities, "activity_id", "inner").withColumn(
         "delta", signed_principal_delta(F.col("debit_principal"), F.col("credit_principal"), F.col("amount"))
@@ -156,7 +158,3 @@ def daily_from_enriched(enriched: DataFrame) -> DataFrame:
 def ledgered_loans(daily: DataFrame) -> DataFrame:
     """Loans with at least one ledger row of any account."""
     return daily.select("loan_id").distinct()
-
-
-def principal_codes_list() -> list[str]:
-    return principal_codes()

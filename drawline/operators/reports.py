@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from drawline.functions.columns import month_start, next_month_start, zero_if_null_total
 from drawline.operators.joins import lookup
-from drawline.operators.ledger import entry_accounts, ledger_lines, ledger_rows
+from drawline.operators.ledger import entry_account_lookup, entry_accounts, ledger_lines, ledger_rows, product_loans
 from drawline.sources.tables import TOTAL, LendingTables
 
 GRID_START = "2018-01-01"
@@ -80,8 +80,11 @@ PAYMENT_BUCKETS = {
 
 
 def payment_breakdown(t: LendingTables) -> DataFrame:
-    """Each product-6 payment split by the credit account of its entries."""
-    rows = ledger_rows(t).where(F.col("activity_type") == F.lit("payment"))
+    """Each product-6 payment split by the credit account of its entries.
+
+    Entries are summed per activity first, so a busy loan meets the loans table as one row per payment.
+    """
+    rows = ledger_lines(t).withColumnRenamed("source_id", "loan_id").where(F.col("activity_type") == F.lit("payment"))
     named = [c for codes in PAYMENT_BUCKETS.values() for c in codes]
     aggs = [
         zero_if_null_total(F.sum(F.when(F.col("credit_account_cd").isin(codes), F.col("amount")))).alias(name)
@@ -90,6 +93,7 @@ def payment_breakdown(t: LendingTables) -> DataFrame:
     other = ~F.coalesce(F.col("credit_account_cd").isin(named), F.lit(False))
     aggs.append(zero_if_null_total(F.sum(F.when(other, F.col("amount")))).alias("other_paid"))
     out = rows.groupBy("activity_id", "loan_id", "accounting_date").agg(*aggs)
+    out = out.join(product_loans(t).select("loan_id"), "loan_id").select("activity_id", *[c for c in out.columns if c != "activity_id"])
     total = sum(F.col(c) for c in ["principal_paid", "interest_paid", "fee_paid", "other_paid"])
     return out.withColumn("total", total.cast(TOTAL))
 
@@ -410,7 +414,3 @@ def repayment_frequency_mix(terms: DataFrame) -> DataFrame:
     return terms.groupBy(normalized_frequency(F.col("repayment_frequency")).alias("frequency")).agg(
         F.count_distinct("loan_id").alias("loans"), F.sum("original_credit_limit").cast(TOTAL).alias("total_limit")
     )
-
-
-def ledger_lines_all(t: LendingTables) -> DataFrame:
-    return ledger_lines(t, None)

@@ -166,23 +166,22 @@ def default_rate_by_frequency(survival: DataFrame) -> DataFrame:
 def survival_regression_fit(survival: DataFrame, as_of: str | None) -> DataFrame:
     """Fit an accelerated failure time (Weibull) regression of days to first default, censored at as_of.
 
-    Covariates: repayment frequency (weekly and biweekly against monthly), the number of funded draws among the
-    first six, and principal one month after first funding (in thousands, 0 when not observed). Returns one row
-    per term with its coefficient, plus the intercept and the log scale; the fit runs as distributed Spark ML.
+    Time starts one month after first funding, for loans that are observed and not in default then, and the covariates
+    are what is known by that day: repayment frequency (weekly and biweekly against monthly), the number of draws
+    funded so far among the first six, and principal (in thousands). What happens later can't leak into them. Returns
+    one row per term with its coefficient, plus the intercept and the log scale; the fit runs as distributed Spark ML.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import AFTSurvivalRegression
 
     event = F.col("default_date").isNotNull() & (F.col("default_date") < _as_of(as_of))
+    start = F.add_months("funding1", 1)
     freq = normalized_frequency(F.col("repayment_frequency"))
-    draws = sum(F.col(f"funding{k}").isNotNull().cast("double") for k in range(1, N_DRAWS + 1))
+    draws = sum(F.coalesce((F.col(f"funding{k}") < start).cast("double"), F.lit(0.0)) for k in range(1, N_DRAWS + 1))
     data = (
         survival.where(F.col("funding1").isNotNull())
         .select(
-            F.when(event, F.datediff("default_date", "funding1"))
-            .otherwise(F.datediff(_as_of(as_of), F.col("funding1")))
-            .cast("double")
-            .alias("label"),
+            F.datediff(F.when(event, F.col("default_date")).otherwise(_as_of(as_of)), start).cast("double").alias("label"),
             event.cast("double").alias("censor"),
             F.coalesce(freq == "weekly", F.lit(False)).cast("double").alias("weekly"),
             F.coalesce(freq == "biweekly", F.lit(False)).cast("double").alias("biweekly"),

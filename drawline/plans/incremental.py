@@ -1,9 +1,9 @@
 """Incremental maintenance: merging ledger corrections by entry id, and refreshing the survival table for the
 loans that new rows touch.
 
-Both keep their target as a Parquet table merged with ``streaming.sinks.upsert_by_key``: a merge appends a new
-version of only the buckets its keys fall in, becomes visible when its log rows are written, and can be repeated
-without changing the result, so the target survives restarts between merges.
+Both keep their target as a Parquet table merged with ``streaming.sinks.upsert_by_key``: a merge appends only the rows
+that changed, becomes visible when it is logged, and can be repeated without changing the result, so the target
+survives restarts between merges.
 """
 
 from __future__ import annotations
@@ -16,21 +16,16 @@ from pyspark.sql import functions as F
 from drawline.operators import ledger
 from drawline.plans.lending import REPORT_DATE, LendingReport
 from drawline.sources.tables import LendingTables
-from drawline.streaming.sinks import range_bucket, read_table, upsert_by_key
+from drawline.streaming.sinks import read_table, upsert_by_key
 
-# Entry ids are grouped in ranges of this width, so batches that arrive in id order touch only recent buckets.
-ENTRY_BUCKET_WIDTH = 1 << 20
 
-
-def merge_enriched_entries(t: LendingTables, batch: DataFrame, target: str, width: int = ENTRY_BUCKET_WIDTH) -> None:
+def merge_enriched_entries(t: LendingTables, batch: DataFrame, target: str) -> None:
     """Merge a batch of new or corrected entries into the enriched financial ledger table at ``target``.
 
     Every entry id of the batch is replaced; an entry whose new version no longer qualifies is removed.
     """
     enriched = ledger.ledger_enrich(t.replace(entries=batch))
-    upsert_by_key(
-        enriched, target, ["entry_id"], bucket=range_bucket("entry_id", width), replaced=batch.select("entry_id")
-    )
+    upsert_by_key(enriched, target, ["entry_id"], replaced=batch.select("entry_id"))
 
 
 def enriched_ledger(spark: SparkSession, target: str) -> DataFrame:
@@ -43,7 +38,7 @@ def stored_survival(spark: SparkSession, target: str) -> DataFrame:
 
 
 def touched_loans(t: LendingTables, new: dict[str, DataFrame]) -> DataFrame:
-    """Loans named by new activities, entries (through their activity), draw requests or installments."""
+    """Loans named by new rows of any table; entries name theirs through their activity."""
     parts = []
     if "activities" in new:
         parts.append(new["activities"].select(F.col("source_id").alias("loan_id")))
@@ -52,7 +47,7 @@ def touched_loans(t: LendingTables, new: dict[str, DataFrame]) -> DataFrame:
         if "activities" in new:
             activities = activities.unionByName(new["activities"].select("activity_id", F.col("source_id").alias("loan_id")))
         parts.append(new["entries"].select("activity_id").join(activities, "activity_id", "inner").select("loan_id"))
-    for name in ("draw_requests", "installments", "loan_terms"):
+    for name in ("loans", "draw_requests", "installments", "loan_terms"):
         if name in new:
             parts.append(new[name].select("loan_id"))
     return reduce(DataFrame.unionByName, parts).where(F.col("loan_id").isNotNull()).distinct()

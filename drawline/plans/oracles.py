@@ -10,7 +10,17 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-ORACLES: dict[str, str] = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+# Definitions that several results share; {name} in a file stands for shared/name.sql.
+SHARED: dict[str, str] = {p.stem: p.read_text() for p in (SQL_DIR / "shared").glob("*.sql")}
+
+
+def _whole(text: str) -> str:
+    for name, definition in SHARED.items():
+        text = text.replace(f"{{{name}}}", f"\n{definition}")
+    return text
+
+
+ORACLES: dict[str, str] = {p.stem: _whole(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}
 
 # Results whose row order is part of the result.
-ORDERED = {"ledger_by_effective_date", "top_loans_by_entries"}
+ORDERED = {"top_loans_by_entries"}

@@ -1,21 +1,9 @@
-with lr as (
-  select e.entry_id, a.source_id as loan_id, a.accounting_date, a.effective_date, e.amount, e.activity_id,
-         da.account as dcd, ca.account as ccd, aty.activity_type, l.product_id, l.account_id
-  from entries e
-  join activities a on a.activity_id = e.activity_id
-  join activity_types aty on aty.activity_type_id = a.activity_type_id
-  join entry_types et on et.entry_type_id = e.entry_type_id
-  join accounts da on da.account_id = et.debit_account_id
-  join accounts ca on ca.account_id = et.credit_account_id
-  join ledgers lg on lg.ledger_id = e.ledger_id
-  join loans l on l.loan_id = a.source_id
-  where l.product_id = 6 and lg.ledger = 'financial'
-),
+with {product_entries},
 d as (
   select loan_id, accounting_date,
          case when dcd in ('principal_current','principal_past_due','principal_called_due') then coalesce(amount, 0) else 0 end
          - case when ccd in ('principal_current','principal_past_due','principal_called_due') then coalesce(amount, 0) else 0 end as delta
-  from lr
+  from product_entries
 ),
 pl as (select loan_id, sum(delta) filter (where accounting_date < date '2025-01-01') as p from d group by loan_id),
 t as (select distinct loan_id, original_credit_limit from loan_terms)

@@ -1,27 +1,15 @@
-with lr as (
-  select e.entry_id, a.source_id as loan_id, a.accounting_date, a.effective_date, e.amount, e.activity_id,
-         da.account as dcd, ca.account as ccd, aty.activity_type, l.product_id, l.account_id
-  from entries e
-  join activities a on a.activity_id = e.activity_id
-  join activity_types aty on aty.activity_type_id = a.activity_type_id
-  join entry_types et on et.entry_type_id = e.entry_type_id
-  join accounts da on da.account_id = et.debit_account_id
-  join accounts ca on ca.account_id = et.credit_account_id
-  join ledgers lg on lg.ledger_id = e.ledger_id
-  join loans l on l.loan_id = a.source_id
-  where l.product_id = 6 and lg.ledger = 'financial'
-),
+with {product_entries},
 d as (
   select loan_id, accounting_date,
          case when dcd in ('principal_current','principal_past_due','principal_called_due') then coalesce(amount, 0) else 0 end
          - case when ccd in ('principal_current','principal_past_due','principal_called_due') then coalesce(amount, 0) else 0 end as delta
-  from lr
+  from product_entries
 ), fd as (
   select draw_request_id, loan_id, funding_date, amount,
          row_number() over (partition by loan_id order by draw_request_id) as k
   from draw_requests where pending = false
 ), lt as (select distinct t.loan_id, t.original_credit_limit, t.repayment_frequency from loan_terms t
-       where t.loan_id in (select loan_id from loans) and t.loan_id in (select loan_id from lr)), grid as (select cast(g as date) as month_start from generate_series(date '2018-01-01', date '2025-01-01', interval 1 month) s(g)),
+       where t.loan_id in (select loan_id from loans) and t.loan_id in (select loan_id from product_entries)), grid as (select cast(g as date) as month_start from generate_series(date '2018-01-01', date '2025-01-01', interval 1 month) s(g)),
 lines as (select lt.loan_id, lt.original_credit_limit as lim, fd.funding_date as f1
           from lt join fd on fd.loan_id = lt.loan_id and fd.k = 1
           where lt.original_credit_limit > 0 and fd.funding_date is not null),

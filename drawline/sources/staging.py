@@ -29,11 +29,6 @@ def stage_table(df: DataFrame, name: str, folder: str | None = None) -> DataFram
     return staged
 
 
-def drop_staged(spark, name: str) -> None:
-    """Forget a staged table's name (its files stay where they were written)."""
-    spark.catalog.dropTempView(name)
-
-
 def export_result(df: DataFrame, path: str, sort_within: list[str] | None = None) -> int:
     """Write a result as Parquet to a new folder and return its row count as written."""
     if sort_within:

@@ -10,8 +10,8 @@ the output table (``sinks.upsert_by_key``).
   the absolute aggregate, so re-merging a replayed batch changes nothing. No watermark is set, because late rows
   must still count; the state holds one row per loan (or loan and day).
 * First default is the streaming minimum of (installment id, due date, default flag) over flagged installments.
-* The draw sequence merges each batch's six lowest funded ids per loan into the stored six: an idempotent merge,
-  computed with a per-loan limit that runs before the shuffle, so a hot credit line costs six rows per task.
+* The draw sequence appends each batch's six lowest funded ids per loan and picks the lowest six on reading. The
+  per-loan limit runs before the shuffle, so a hot credit line costs six rows per task.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from drawline.operators import draws
 from drawline.operators.joins import lookup
-from drawline.operators.ledger import LEDGER, PRODUCT_ID, entry_accounts
+from drawline.operators.ledger import LEDGER, PRODUCT_ID, entry_account_lookup
 from drawline.sources.tables import SCHEMAS, TOTAL, LendingTables
-from drawline.streaming.sinks import read_current, read_table, upsert_by_key
+from drawline.streaming.sinks import read_table, upsert_by_key
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,22 +36,28 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
 
 
 def ledger_stream_lines(entries: DataFrame, t: LendingTables) -> DataFrame:
-    """Streaming entries joined to the static ledger tables and loans, with the signed principal delta."""
+    """Streaming entries joined to the static ledger tables, with the signed principal delta.
+
+    Loans are joined after the sums, so that a busy loan's entries are added up before they meet it.
+    """
     ledgers = t.ledgers.where(F.col("ledger") == F.lit(LEDGER))
     activities = t.activities.join(lookup(t.activity_types), "activity_type_id", "inner").select(
         "activity_id", F.col("source_id").alias("loan_id"), "accounting_date"
     )
-    loans = t.loans.where(F.col("product_id") == F.lit(PRODUCT_ID)).select("loan_id")
     sign = F.col("debit_principal").cast("int") - F.col("credit_principal").cast("int")
     return (
         entries.join(lookup(ledgers), "ledger_id", "inner")
-        .join(F.broadcast(entry_accounts(t)), "entry_type_id", "inner")
+        .join(entry_account_lookup(t), "entry_type_id", "inner")
         .join(activities, "activity_id", "inner")
-        .join(loans, "loan_id", "inner")
         .withColumn("delta", (F.coalesce(F.col("amount"), F.lit(0)).cast(TOTAL) * sign).cast(TOTAL))
     )
 
 
+def _of_product(sums: DataFrame, t: LendingTables) -> DataFrame:
+    """The sums of loans of the revolving product."""
+    return sums.join(t.loans.where(F.col("product_id") == F.lit(PRODUCT_ID)).select("loan_id"), "loan_id", "inner")
+
+
 def _start(df: DataFrame, output: str, checkpoint: str, keys: list[str], mode: str, available_now: bool):
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, output, keys)
@@ -70,7 +76,7 @@ def ledger_balance_stream(
     agg = lines.groupBy("loan_id").agg(
         F.sum("delta").cast(TOTAL).alias("principal"), F.count(F.lit(1)).alias("ledger_rows")
     )
-    return _start(agg, output, checkpoint, ["loan_id"], "update", available_now)
+    return _start(_of_product(agg, t), output, checkpoint, ["loan_id"], "update", available_now)
 
 
 def daily_principal_delta_stream(
@@ -84,7 +90,7 @@ def daily_principal_delta_stream(
         .groupBy("loan_id", "accounting_date")
         .agg(F.sum("delta").cast(TOTAL).alias("delta"))
     )
-    return _start(agg, output, checkpoint, ["loan_id", "accounting_date"], "update", available_now)
+    return _start(_of_product(agg, t), output, checkpoint, ["loan_id", "accounting_date"], "update", available_now)
 
 
 def first_default_stream(
@@ -108,13 +114,8 @@ def first_default_stream(
 
 
 def _merge_first_draws(batch: DataFrame, output: str, n_draws: int) -> None:
-    """Merge a batch of draw requests into the stored first n_draws funded draws of each loan it touches."""
-    spark = batch.sparkSession
+    """Append the first n_draws funded draws that a batch has of each loan; readers pick the first of all batches."""
     incoming = draws.funded(batch).select("loan_id", "draw_request_id", "funding_date")
-    current = read_current(spark, output)
-    if current is not None:
-        stored = current.join(incoming.select("loan_id").distinct(), "loan_id", "left_semi")
-        incoming = incoming.unionByName(stored.select("loan_id", "draw_request_id", "funding_date"))
     w = Window.partitionBy("loan_id").orderBy("draw_request_id")
     top = (
         incoming.dropDuplicates(["draw_request_id"])
@@ -122,8 +123,7 @@ def _merge_first_draws(batch: DataFrame, output: str, n_draws: int) -> None:
         .where(F.col("n") <= n_draws)
         .drop("n")
     )
-    # Keyed on loan_id alone, so the stored rows of every touched loan are replaced by its new first draws.
-    upsert_by_key(top, output, ["loan_id"])
+    upsert_by_key(top, output, ["draw_request_id"])
 
 
 def draw_sequence_stream(
@@ -144,6 +144,6 @@ def current_draw_sequence(spark: SparkSession, t: LendingTables, output: str, n_
     """The draw sequence table from the stored first draws: one row per loan with terms."""
     stored = read_table(spark, output)
     w = Window.partitionBy("loan_id").orderBy("draw_request_id")
-    first = stored.withColumn("n", F.row_number().over(w)).withColumn("amount", F.lit(None).cast("decimal(18,2)"))
+    first = stored.withColumn("n", F.row_number().over(w)).where(F.col("n") <= n_draws).withColumn("amount", F.lit(None).cast("decimal(18,2)"))
     wide = draws.loans_with_terms(t).join(draws.widen_draws(first, n_draws), "loan_id", "left")
     return draws.draw_sequence(wide, n_draws)

@@ -1,108 +1,64 @@
-"""A keyed upsert sink on plain Parquet, for streaming results and incremental merges.
+"""A keyed table on plain Parquet that is only ever appended to, for streaming results and incremental merges.
 
-The table is partitioned by a bucket column derived from the key and by a version column. A merge reads only the
-live rows of the buckets its keys fall in, replaces the rows whose keys it carries, and appends the resulting
-buckets as a new version; nothing already in the table is rewritten or removed. A small log beside the data
-(``{path}/_log``) records which buckets each merge wrote, and is appended after the data, so:
+A merge writes the rows that changed, once, in a folder of their own version; keys to be removed are written with a
+mark. Nothing in the table is read or rewritten. A small log beside the data (``{path}/_log``) names the version after
+its rows are written, so a merge that fails before that leaves files that no reader sees, and a repeated merge gives
+the same table. Readers take the newest logged row of each key.
 
-* the live rows of a bucket are those of the newest version the log names for it (a bucket a merge emptied has
-  a logged version with no rows);
-* a merge that fails before its log rows are written leaves files no reader sees, and the table is as it was;
-* a retried merge reads the same live rows and writes the same rows again under a newer version.
-
-Old versions stay on storage until an operator's retention step removes them. One writer per table is assumed,
-as with one stream per output folder.
+Old rows stay on storage until a retention step removes them. One writer per table is assumed, as with one stream per
+output folder.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-BUCKET = "_bucket"
 VERSION = "_version"
+REMOVED = "_removed"
 LOG = "_log"
-DEFAULT_BUCKETS = 16
-
-
-def hash_bucket(keys: list[str], buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
-
+_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
-def range_bucket(key: str, width: int) -> Column:
-    """Buckets of consecutive key ranges: appends in key order touch only the newest buckets."""
-    return F.floor(F.col(key) / F.lit(width)).cast("long")
 
-
-def _log_path(path: str) -> str:
-    return f"{path.rstrip('/')}/{LOG}"
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The logged versions; None before the first merge. Any other failure to read them is an error."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.parquet(f"{path.rstrip('/')}/{LOG}")
+    except AnalysisException as error:
+        if error.getCondition() in _NOTHING_THERE:
+            return None
+        raise
 
 
-def live_versions(spark: SparkSession, path: str) -> DataFrame | None:
-    """One row per bucket ever written: the version of its newest merge."""
-    log = _read(spark, _log_path(path))
-    if log is None:
-        return None
-    return log.groupBy(F.col(BUCKET).cast("long").alias(BUCKET)).agg(F.max(VERSION).cast("long").alias(VERSION))
+def upsert_by_key(batch: DataFrame, path: str, keys: list[str], replaced: DataFrame | None = None) -> None:
+    """Merge ``batch`` into the table at ``path``: rows with the same key are replaced, others are kept.
 
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The live rows of the table at path, with the bucket column; None before the first merge wrote rows."""
-    live = live_versions(spark, path)
-    data = _read(spark, path) if live is not None else None
-    if data is None:
-        return None
-    data = data.withColumn(BUCKET, F.col(BUCKET).cast("long")).withColumn(VERSION, F.col(VERSION).cast("long"))
-    # The live-version table has one row per bucket, so the semi join keeps the table's own partitioning of work.
-    return data.join(live, [BUCKET, VERSION], "left_semi").drop(VERSION)
-
-
-def _next_version(spark: SparkSession, path: str) -> int:
-    """A version newer than every logged one: the current time in microseconds, or one more than the newest."""
-    log = _read(spark, _log_path(path))
-    newest = log.agg(F.max(VERSION)).first()[0] if log is not None else None
-    now = time.time_ns() // 1000
-    return now if newest is None else max(now, int(newest) + 1)
-
-
-def upsert_by_key(
-    batch: DataFrame, path: str, keys: list[str], bucket: Column | None = None, replaced: DataFrame | None = None
-) -> None:
-    """Merge batch into the table at path: rows with the same key are replaced, others are kept.
-
-    ``replaced`` optionally names more keys to remove (for example entries whose corrected version no longer
-    qualifies for the table); it defaults to the batch's own keys.
+    ``replaced`` optionally names keys to remove unless the batch has them (for example entries whose corrected version
+    no longer qualifies for the table). A key has one row in a batch.
     """
     spark = batch.sparkSession
-    bucket = hash_bucket(keys) if bucket is None else bucket
-    incoming = batch.withColumn(BUCKET, bucket)
-    gone = (incoming if replaced is None else replaced.withColumn(BUCKET, bucket)).select(*keys, BUCKET)
-    touched = gone.select(BUCKET).unionByName(incoming.select(BUCKET)).distinct()
-    current = read_current(spark, path)
-    if current is None:
-        merged = incoming
-    else:
-        # The touched bucket list is small; adaptive execution broadcasts it once its runtime size is known.
-        kept = current.join(touched, BUCKET, "left_semi").join(gone, [*keys, BUCKET], "left_anti")
-        merged = kept.unionByName(incoming.select(*current.columns))
-    version = F.lit(_next_version(spark, path)).cast("long")
-    merged.withColumn(VERSION, version).write.mode("append").partitionBy(BUCKET, VERSION).parquet(path)
-    touched.withColumn(VERSION, version).coalesce(1).write.mode("append").parquet(_log_path(path))
+    rows = batch.withColumn(REMOVED, F.lit(False))
+    if replaced is not None:
+        rows = rows.unionByName(replaced.select(*keys).distinct().withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+    log = _log(spark, path)
+    newest = log.agg(F.max(VERSION)).first()[0] if log is not None else 0
+    version = max(time.time_ns() // 1000, newest + 1)
+    rows.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(path)
+    spark.createDataFrame([(version, keys)], f"{VERSION} long, keys array<string>").coalesce(1).write.mode("append").parquet(
+        f"{path.rstrip('/')}/{LOG}"
+    )
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows of the merged table, without the bucket column."""
-    current = read_current(spark, path)
-    if current is None:
+    """The table's current rows."""
+    log = _log(spark, path)
+    if log is None:
         raise FileNotFoundError(f"no merged rows at {path}")
-    return current.drop(BUCKET)
+    keys = log.orderBy(F.col(VERSION).desc()).first()["keys"]
+    rows = spark.read.parquet(path).withColumn(VERSION, F.col(VERSION).cast("long")).join(log.select(VERSION), VERSION, "left_semi")
+    newest = Window.partitionBy(*keys).orderBy(F.col(VERSION).desc(), REMOVED)
+    rows = rows.withColumn("_place", F.row_number().over(newest)).where((F.col("_place") == 1) & ~F.col(REMOVED))
+    return rows.drop("_place", VERSION, REMOVED)

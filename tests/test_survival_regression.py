@@ -1,0 +1,27 @@
+"""The regression finds the coefficients that invented loans were made with, and notices which of them defaulted."""
+
+import datetime as dt
+
+import numpy as np
+
+from drawline.operators.survival import survival_regression_fit
+
+
+def test_known_coefficients(spark):
+    rng = np.random.default_rng(3)
+    start, n = dt.date(2015, 1, 1), 4000
+    rows = []
+    for i in range(n):
+        weekly = i % 2
+        days = int(np.exp(6.5 - 0.7 * weekly) * rng.weibull(1.5)) + 1
+        default = start + dt.timedelta(31 + days)
+        early = start + dt.timedelta(5) if i % 3 == 0 else None
+        later = start + dt.timedelta(31 + days // 2)  # a draw after the start must not count
+        rows.append((start, early or later, later, None, None, None, default, "weekly" if weekly else "monthly", 1000.0 * (i % 5)))
+    names = ", ".join(f"funding{k} date" for k in range(1, 7))
+    frame = spark.createDataFrame(rows, f"{names}, default_date date, repayment_frequency string, principal_after_1 double")
+    found = {r["term"]: r["coefficient"] for r in survival_regression_fit(frame, "2017-01-01").collect()}
+    assert abs(found["weekly"] + 0.7) < 0.1
+    assert abs(found["intercept"] - 6.5) < 0.25
+    assert abs(found["log_scale"] - np.log(1 / 1.5)) < 0.1
+    assert abs(found["draws_first_six"]) < 0.1 and abs(found["principal_1_k"]) < 0.05
