@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawline.llm.components import connected_components
+from drawline.llm.scratch import Scratch
 from drawline.llm.words import NOT_SPACE, mix, windows, word_hashes
 from drawline.session import cut_lineage
 
@@ -177,17 +178,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     empty table gives an empty result.
     """
     spark = docs.sparkSession
-    prints = cut_lineage(_fingerprints(docs, shingle, similarity), spark, "fingerprints")
+    scratch = Scratch(spark)
+    prints = scratch.keep(_fingerprints(docs, shingle, similarity), "fingerprints")
 
     signed = prints.select(F.explode("signatures").alias("signature"), "node")
     group = Window.partitionBy("signature")
     several = F.min("node").over(group) != F.max("node").over(group)
     shared = signed.withColumn("several", several).where("several").select("signature", "node").distinct()
-    shared = cut_lineage(shared, spark, "signatures")
+    shared = scratch.keep(shared, "signatures")
 
     nodes = shared.select("node").distinct().join(prints.where(F.size("signatures") > 0), "node")
     nodes = nodes.groupBy("node").agg(F.min("row").alias("row"))
-    sets = cut_lineage(_node_sets(docs, nodes, shingle), spark, "shingles")
+    sets = scratch.keep(_node_sets(docs, nodes, shingle), "shingles")
 
     sizes = shared.groupBy("signature").agg(F.count("*").alias("size"))
     central = shared.join(sizes, "signature").groupBy("node").agg(F.sum("size").alias("weight"))
@@ -197,14 +199,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     stars = stars.join(a, stars["a"] == a["node_a"]).join(b, stars["b"] == b["node_b"]).where(_may_be_similar(similarity))
     roots = connected_components(_links(stars.select("a", "b"), sets, similarity))
 
-    rest = _links(_open_pairs(shared, sets, roots, similarity), sets, similarity)
+    rest = _links(_open_pairs(shared, sets, roots, similarity, scratch), sets, similarity)
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
     rows = prints.drop("signatures").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = rows.where("node is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = rows.join(first, "root", "left")
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return named.select("row", "doc_id", "n_shingles", F.col("root").alias("node"), own.alias("component_id"))
+    found = named.select("row", "doc_id", "n_shingles", F.col("root").alias("node"), own.alias("component_id"))
+    found = cut_lineage(found, spark, "near-duplicates")
+    scratch.remove()
+    return found
 
 
 def _sides(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -213,12 +218,12 @@ def _sides(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a, b
 
 
-def _open_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+def _open_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Pairs (a, b) that share a signature, lie in different components and may still be similar."""
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     placed = placed.join(several.where("low != high").select("signature"), "signature")
-    placed = cut_lineage(placed.join(sets.select("node", "size", "sketch"), "node"), shared.sparkSession, "open")
+    placed = scratch.keep(placed.join(sets.select("node", "size", "sketch"), "node"), "open")
     a, b = _sides(placed)
     apart = (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
     pairs = a.join(b, (a["signature"] == b["signature"]) & apart & _may_be_similar(similarity))
