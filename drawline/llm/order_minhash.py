@@ -79,16 +79,16 @@ def spliced(text: str, following: str) -> str:
 def _compared(text: str, own: np.ndarray, following: str, after: np.ndarray) -> tuple:
     edited = spliced(text, following)
     other = fingerprint(edited)
-    digest = hashlib.sha256(edited.encode()).hexdigest()
-    return len(text), digest, own.tobytes().hex(), other.tobytes().hex(), likeness(own, other), likeness(own, after)
+    digest = hashlib.sha256(edited.encode()).digest()
+    return len(text), digest, own.tobytes(), other.tobytes(), likeness(own, other), likeness(own, after)
 
 
 _COLUMNS = {
-    "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(), "edited_fingerprint": pa.string(),
+    "n_chars": pa.int64(), "edited_sha256": pa.binary(), "fingerprint": pa.binary(), "edited_fingerprint": pa.binary(),
     "near_edited": pa.float64(), "near_next": pa.float64(),
 }
 _SCHEMA = (
-    "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    "n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 )
 
 
@@ -147,4 +147,6 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
             yield _batch(batch.column("doc_id"), [_compared(a, fingerprint(a), b, fingerprint(b)) for a, b in pairs])
 
     edges = lasts.select("doc_id", "text", "following").mapInArrow(close, f"doc_id {kind}, {_SCHEMA}")
-    return seen.where("first is null").drop("part", "first", "text").union(edges)
+    found = seen.where("first is null").drop("part", "first", "text").union(edges)
+    # Bytes take half the space of their hexadecimal digits in the table above.
+    return found.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
