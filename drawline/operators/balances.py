@@ -8,8 +8,8 @@ Two shapes:
 * a few cutoffs per loan held in columns (six draw dates, thirty anniversaries): join the daily frame to the
   cutoffs on loan_id and take one conditional sum per cutoff, in the same shuffle as the join;
 * any number of cutoffs per loan held in rows (every draw of a loan): an as-of lookup. Cutoffs are reduced to
-  distinct (loan, day) pairs, interleaved with the daily rows, and a running sum per loan is read at each cutoff.
-  Both inputs have at most one row per loan and calendar day, so the per-loan window stays bounded however many
+  distinct (loan, day) pairs by the caller, interleaved with the daily rows, and a running sum per loan is read at each
+  cutoff. Both inputs have at most one row per loan and calendar day, so the per-loan window stays bounded however many
   draws or bookings a loan has.
 """
 
@@ -46,31 +46,29 @@ def principal_at_columns(
 
 
 def principal_before(daily: DataFrame, cutoffs: DataFrame, cutoff: str = "cutoff", out: str = "principal_before"):
-    """Add column ``out`` to every cutoffs row: its loan's principal before ``cutoff`` (0.00 if NULL or none).
+    """The cutoffs rows of loans in the daily frame, with column ``out``: the principal before ``cutoff``.
 
-    An as-of lookup: distinct (loan, day) cutoffs are interleaved with the loan's daily rows, cutoffs first on a
-    tie so that same-day bookings are excluded, and a running sum is read at each cutoff.
+    It is 0.00 for a NULL cutoff or when nothing was booked before. Cutoffs are interleaved with the loan's daily rows,
+    cutoffs first on a tie so that same-day bookings are excluded, and a running sum is read at each cutoff. The daily
+    frame is read once, for the balances and for which loans it has.
     """
-    points = (
-        cutoffs.where(F.col(cutoff).isNotNull())
-        .select("loan_id", F.col(cutoff).alias("_day"))
-        .distinct()
-        .select("loan_id", "_day", F.lit(0).alias("_kind"), F.lit(None).cast(TOTAL).alias("_delta"))
-    )
-    moves = daily.where(F.col("accounting_date").isNotNull()).select(
-        "loan_id", F.col("accounting_date").alias("_day"), F.lit(1).alias("_kind"), F.col("delta").alias("_delta")
-    )
-    w = Window.partitionBy("loan_id").orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    at_points = (
-        points.unionByName(moves)
-        .withColumn("_running", F.sum("_delta").over(w))
-        .where(F.col("_kind") == 0)
-        .select("loan_id", F.col("_day").alias(cutoff), F.col("_running").alias("_p"))
+    moves = daily.select(
+        "loan_id",
+        F.col("accounting_date").alias(cutoff),
+        F.lit(1).alias("_booked"),
+        F.when(F.col("accounting_date").isNotNull(), F.col("delta")).alias("_delta"),
     )
+    loan = Window.partitionBy("loan_id")
+    until = loan.orderBy(cutoff, "_booked").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        cutoffs.join(at_points, ["loan_id", cutoff], "left")
-        .withColumn(out, F.coalesce(F.col("_p"), F.lit(0)).cast(TOTAL))
-        .drop("_p")
+        cutoffs.withColumn("_booked", F.lit(0))
+        .unionByName(moves, allowMissingColumns=True)
+        .withColumns({
+            out: F.coalesce(F.sum("_delta").over(until), F.lit(0)).cast(TOTAL),
+            "_ledgered": F.max("_booked").over(loan) == 1,
+        })
+        .where((F.col("_booked") == 0) & F.col("_ledgered"))
+        .drop("_booked", "_delta", "_ledgered")
     )
 
 

@@ -2,22 +2,20 @@
 
 Defaults and maturity are chosen by installment id, not by due date: the first default is the lowest-id installment
 whose ``lagged_current_default`` is true, and maturity is the due date of the highest-id installment.
-Sequences over a loan's installments (transitions, default spells) order by due date, then id, and use the
-skew-safe numbering of ``operators.sequence``.
+Sequences over a loan's installments (transitions, default spells) order by due date, then id. A loan has one
+installment per due date, some dozens in all, so a window per loan is bounded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from drawline.operators.sequence import number_within_key, pair_with_next
-
 
 def installment_outcomes(schedule: DataFrame) -> DataFrame:
     """Per loan in the schedule: default_date, current_default (first lagged default), maturity_date, installments.
 
-    One aggregate with partial aggregation: each map task sends one row per loan.
+    One aggregate with partial aggregation: each map task sends one row per loan. Repeated rows change nothing.
     """
     flagged = F.when(
         F.col("lagged_current_default") == F.lit(True),
@@ -53,18 +51,17 @@ def state(flag) -> F.Column:
     return F.when(flag == F.lit(True), "default").when(flag == F.lit(False), "current").otherwise("unknown")
 
 
-def numbered_schedule(schedule: DataFrame) -> DataFrame:
-    """The schedule numbered per loan by due date, then installment id."""
-    rows = schedule.select("loan_id", "installment_id", "installment_due_date", "current_default")
-    return number_within_key(rows, "loan_id", ["installment_due_date", "installment_id"], "seq")
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("loan_id").orderBy("installment_due_date", "installment_id")
 
 
 def roll_rate_matrix(schedule: DataFrame) -> DataFrame:
     """Transitions between current, default and unknown from each installment to the loan's next one."""
-    pairs = pair_with_next(numbered_schedule(schedule), "loan_id", "seq", ["installment_id", "current_default"])
+    own, in_order = state(F.col("current_default")), _in_order()
     moves = (
-        pairs.where(F.col("next_installment_id").isNotNull())
-        .groupBy(state(F.col("current_default")).alias("from_state"), state(F.col("next_current_default")).alias("to_state"))
+        schedule.select(own.alias("from_state"), F.lead(own).over(in_order).alias("to_state"))
+        .where(F.col("to_state").isNotNull())
+        .groupBy("from_state", "to_state")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
     # At most 3 x 3 rows: the share is computed over a fixed-size frame.
@@ -76,28 +73,22 @@ def roll_rate_matrix(schedule: DataFrame) -> DataFrame:
 
 
 def installment_default_spells(schedule: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive defaulted installments per loan (gaps and islands over the numbering)."""
-    numbered = numbered_schedule(schedule)
-    defaulted = numbered.where(F.col("current_default") == F.lit(True))
-    # Within a run, position among all installments minus position among defaulted ones is constant.
-    ranked = number_within_key(defaulted, "loan_id", ["seq"], "dseq")
+    """Maximal runs of consecutive defaulted installments per loan (gaps and islands), all in one shuffle."""
+    in_default, in_order = F.coalesce(F.col("current_default"), F.lit(False)), _in_order()
+    # Within a run the number of installments so far that are not in default is constant.
+    island = F.count_if(~in_default).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    place = F.struct(F.row_number().over(in_order).alias("seq"), F.col("installment_due_date").alias("day"))
     spells = (
-        ranked.groupBy("loan_id", (F.col("seq") - F.col("dseq")).alias("_island"))
-        .agg(
-            F.min("seq").alias("_first"),
-            F.min(F.struct("seq", "installment_due_date")).alias("_s"),
-            F.max(F.struct("seq", "installment_due_date")).alias("_e"),
-            F.count(F.lit(1)).cast("int").alias("installments"),
-        )
-    )
-    numbered_spells = number_within_key(
-        spells.select("loan_id", "_first", "_s", "_e", "installments"), "loan_id", ["_first"], "spell_number"
+        schedule.select("loan_id", in_default.alias("_in"), island.alias("_island"), place.alias("_at"))
+        .where("_in")
+        .groupBy("loan_id", "_island")
+        .agg(F.min("_at").alias("_s"), F.max("_at").alias("_e"), F.count(F.lit(1)).cast("int").alias("installments"))
     )
-    return numbered_spells.select(
+    return spells.select(
         "loan_id",
-        "spell_number",
-        F.col("_s.installment_due_date").alias("spell_start"),
-        F.col("_e.installment_due_date").alias("spell_end"),
+        F.row_number().over(Window.partitionBy("loan_id").orderBy("_island")).alias("spell_number"),
+        F.col("_s.day").alias("spell_start"),
+        F.col("_e.day").alias("spell_end"),
         "installments",
     )
 

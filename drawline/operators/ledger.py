@@ -37,8 +37,11 @@ def principal_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def entry_accounts(t: LendingTables) -> DataFrame:
-    """Entry types with both accounts' codes, classes and principal flags (inner joins, one per role)."""
-    acc = account_classify(t.accounts)
+    """Entry types with both accounts' codes, classes and principal flags (inner joins, one per role).
+
+    Accounts that come with their class, as a staged table of classes does, keep it.
+    """
+    acc = t.accounts if "account_type" in t.accounts.columns else account_classify(t.accounts)
     debit = acc.select(
         F.col("account_id").alias("debit_account_id"),
         F.col("account").alias("debit_account_cd"),
@@ -153,8 +156,3 @@ def daily_from_enriched(enriched: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ledger_rows"),
         F.first("product_id").alias("product_id"),
     )
-
-
-def ledgered_loans(daily: DataFrame) -> DataFrame:
-    """Loans with at least one ledger row of any account."""
-    return daily.select("loan_id").distinct()

@@ -67,22 +67,20 @@ LEDGER_REASONS = ["unknown_activity", "unknown_entry_type", "unknown_ledger", "u
 
 
 def ledger_quarantine_flags(t: LendingTables) -> DataFrame:
-    """Every entry with one boolean column per quarantine reason."""
+    """Every entry, all columns kept, with one boolean column per quarantine reason."""
     acts = t.activities.select(
         "activity_id", "source_id", "accounting_date", F.lit(True).alias("_act")
     )
     loans = t.loans.select(F.col("loan_id").alias("source_id"), F.lit(True).alias("_loan"))
     rows = (
-        t.entries.select("entry_id", "activity_id", "entry_type_id", "ledger_id", "amount")
-        .join(acts, "activity_id", "left")
+        t.entries.join(acts, "activity_id", "left")
         .join(loans, "source_id", "left")
     )
     rows = flag_missing(rows, "entry_type_id", t.entry_types, "entry_type_id", "unknown_entry_type", small=True)
     rows = flag_missing(rows, "ledger_id", t.ledgers, "ledger_id", "unknown_ledger", small=True)
     found = F.col("_act").isNotNull()
     return rows.select(
-        "entry_id",
-        "activity_id",
+        *t.entries.columns,
         (~found).alias("unknown_activity"),
         "unknown_entry_type",
         "unknown_ledger",
@@ -92,20 +90,18 @@ def ledger_quarantine_flags(t: LendingTables) -> DataFrame:
     )
 
 
-def ledger_quarantine(t: LendingTables) -> DataFrame:
-    """One row per entry and reason that applies."""
-    flags = ledger_quarantine_flags(t)
+def ledger_quarantine(flags: DataFrame) -> DataFrame:
+    """One row per flagged entry and reason that applies."""
     reasons = F.array(*[F.when(F.col(r), F.lit(r)) for r in LEDGER_REASONS])
     return flags.select("entry_id", "activity_id", F.explode(F.array_compact(reasons)).alias("reason")).select(
         "entry_id", "reason", "activity_id"
     )
 
 
-def clean_ledger_entries(t: LendingTables) -> DataFrame:
-    """Entries with no quarantine reason other than a NULL amount."""
-    flags = ledger_quarantine_flags(t)
+def clean_ledger_entries(flags: DataFrame) -> DataFrame:
+    """The flagged entries with no quarantine reason other than a NULL amount, without their flags."""
     blocking = reduce(lambda a, b: a | b, [F.col(r) for r in LEDGER_REASONS if r != "null_amount"])
-    return t.entries.join(flags.where(~blocking).select("entry_id"), "entry_id", "left_semi")
+    return flags.where(~blocking).drop(*LEDGER_REASONS)
 
 
 def quarantine_rows(t: LendingTables) -> dict[str, DataFrame]:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from drawline.functions.columns import month_start, next_month_start, zero_if_null_total
 from drawline.operators.joins import lookup
-from drawline.operators.ledger import entry_account_lookup, entry_accounts, ledger_lines, ledger_rows, product_loans
+from drawline.operators.ledger import entry_account_lookup, ledger_lines, ledger_rows, product_loans
+from drawline.session import cut_lineage
 from drawline.sources.tables import TOTAL, LendingTables
 
 GRID_START = "2018-01-01"
@@ -34,10 +35,10 @@ def _grid_bucket(day: Column, start: str, end: str) -> Column:
 
 def _legs(t: LendingTables) -> DataFrame:
     """Both sides of every entry joined to activities, entry types, accounts and ledgers: one row per side."""
-    accounts = entry_accounts(t).select("entry_type_id", "debit_account_cd", "credit_account_cd")
+    accounts = entry_account_lookup(t).select("entry_type_id", "debit_account_cd", "credit_account_cd")
     rows = (
         t.entries.join(lookup(t.ledgers), "ledger_id", "inner")
-        .join(F.broadcast(accounts), "entry_type_id", "inner")
+        .join(accounts, "entry_type_id", "inner")
         .join(t.activities.select("activity_id", "accounting_date"), "activity_id", "inner")
     )
     sides = F.array(
@@ -147,11 +148,12 @@ def draw_ledger_reconciliation(t: LendingTables) -> DataFrame:
         F.lit(None).cast("decimal(18,2)").alias("_booked"),
     )
     types = t.activity_types.where(F.col("activity_type") == F.lit("draw"))
-    accounts = entry_accounts(t).where(F.col("debit_account_cd") == F.lit("principal_current")).select("entry_type_id")
+    accounts = t.accounts.where(F.col("account") == F.lit("principal_current")).select(F.col("account_id").alias("debit_account_id"))
     ledgers = t.ledgers.where(F.col("ledger") == F.lit("financial"))
     booked = (
         t.entries.join(lookup(ledgers), "ledger_id", "inner")
-        .join(F.broadcast(accounts), "entry_type_id", "inner")
+        .join(lookup(t.entry_types), "entry_type_id", "inner")
+        .join(lookup(accounts), "debit_account_id", "inner")
         .join(t.activities.join(lookup(types), "activity_type_id", "inner"), "activity_id", "inner")
         .select(
             F.col("source_id").alias("loan_id"),
@@ -242,6 +244,8 @@ def _accumulate_on_grid(events: DataFrame, value_cols: list[str], start: str, en
     grid = month_grid(spark, start, end)
     per_month = events.groupBy(*keys, "month_start").agg(*[F.sum(c).alias(c) for c in value_cols])
     if keys:
+        # Written once: a row per key and month that is read for the keys and for the totals.
+        per_month = cut_lineage(per_month, spark, "per-month")
         # One grid per key value: keys here are a handful of products, so the expansion is bounded by the calendar.
         base = per_month.select(*keys).distinct().select(
             *keys,
@@ -266,30 +270,21 @@ def _accumulate_on_grid(events: DataFrame, value_cols: list[str], start: str, en
 def portfolio_principal_by_month(daily: DataFrame, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
     """Total principal and the number of loans with non-zero principal before each month start."""
     dated = daily.where(F.col("accounting_date").isNotNull())
-    totals = dated.select(
-        _grid_bucket(F.col("accounting_date"), start, end).alias("month_start"), F.col("delta").alias("total")
-    ).where(F.col("month_start") <= F.lit(end).cast("date"))
-
     # Per loan: balance after each month with bookings, valid from the next month start until the next change.
     changes = dated.groupBy("loan_id", _grid_bucket(F.col("accounting_date"), start, end).alias("month_start")).agg(
         F.sum("delta").alias("_d")
     )
     per_loan = Window.partitionBy("loan_id").orderBy("month_start")
     states = changes.select(
-        "loan_id",
         "month_start",
+        "_d",
         F.sum("_d").over(per_loan.rowsBetween(Window.unboundedPreceding, 0)).alias("_bal"),
         F.lead("month_start").over(per_loan).alias("_until"),
-    ).where(F.col("_bal") != 0)
-    starts = states.select("month_start", F.lit(1).alias("nonzero"))
-    ends = states.where(F.col("_until").isNotNull()).select(
-        F.col("_until").alias("month_start"), F.lit(-1).alias("nonzero")
-    )
-    counts = starts.unionByName(ends).where(F.col("month_start") <= F.lit(end).cast("date"))
-
-    events = totals.select("month_start", "total", F.lit(0).alias("nonzero")).unionByName(
-        counts.select("month_start", F.lit(None).cast(TOTAL).alias("total"), "nonzero")
     )
+    counts = F.when(F.col("_bal") != 0, 1).otherwise(0)
+    begins = F.struct("month_start", F.col("_d").cast(TOTAL).alias("total"), counts.alias("nonzero"))
+    ends = F.struct(F.col("_until").alias("month_start"), F.lit(None).cast(TOTAL).alias("total"), (-counts).alias("nonzero"))
+    events = states.select(F.inline(F.array(begins, ends))).where(F.col("month_start") <= F.lit(end).cast("date"))
     acc = _accumulate_on_grid(events, ["total", "nonzero"], start, end)
     return acc.select(
         "month_start",
@@ -300,18 +295,15 @@ def portfolio_principal_by_month(daily: DataFrame, start: str = GRID_START, end:
 
 def product_principal_by_month(daily_all: DataFrame, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
     """Total principal before each month start per product (all products, NULL product its own group)."""
-    events = (
-        daily_all.where(F.col("accounting_date").isNotNull())
-        .select(
-            "product_id",
-            _grid_bucket(F.col("accounting_date"), start, end).alias("month_start"),
-            F.col("delta").alias("total"),
-        )
-        .where(F.col("month_start") <= F.lit(end).cast("date"))
-    )
-    keys = daily_all.select("product_id").distinct()
-    seed = keys.select("product_id", F.lit(start).cast("date").alias("month_start"), F.lit(0).cast(TOTAL).alias("total"))
-    acc = _accumulate_on_grid(events.unionByName(seed), ["total"], start, end, keys=["product_id"])
+    bucket = _grid_bucket(F.col("accounting_date"), start, end)
+    counts = F.col("accounting_date").isNotNull() & (bucket <= F.lit(end).cast("date"))
+    # A movement that no month start counts adds nothing, but its product still gets its rows.
+    events = daily_all.select(
+        "product_id",
+        F.when(counts, bucket).otherwise(F.lit(start).cast("date")).alias("month_start"),
+        F.when(counts, F.col("delta")).otherwise(F.lit(0)).cast(TOTAL).alias("total"),
+    )
+    acc = _accumulate_on_grid(events, ["total"], start, end, keys=["product_id"])
     return acc.select("product_id", "month_start", F.col("total").cast(TOTAL).alias("total_principal"))
 
 
@@ -323,28 +315,24 @@ def credit_line_usage_by_month(
     A line counts from the first month start after its first draw. A delta counts at month starts after both its
     posting day and the line's entry, so each delta and each line is placed once and accumulated over the grid.
     """
-    lines = (
-        wide.where((F.col("original_credit_limit") > 0) & F.col("funding1").isNotNull())
-        .select("loan_id", "original_credit_limit", _grid_bucket(F.col("funding1"), start, end).alias("_enter"))
-        .join(daily.select("loan_id").distinct(), "loan_id", "inner")
-    )
-    line_events = lines.select(
-        F.col("_enter").alias("month_start"),
-        F.lit(1).alias("lines"),
-        F.col("original_credit_limit").cast(TOTAL).alias("total_limit"),
-        F.lit(None).cast(TOTAL).alias("principal"),
-    )
-    delta_events = (
-        daily.where(F.col("accounting_date").isNotNull())
-        .join(lines.select("loan_id", "_enter"), "loan_id", "inner")
-        .select(
-            F.greatest(_grid_bucket(F.col("accounting_date"), start, end), F.col("_enter")).alias("month_start"),
-            F.lit(0).alias("lines"),
-            F.lit(None).cast(TOTAL).alias("total_limit"),
-            F.col("delta").alias("principal"),
-        )
-    )
-    events = line_events.unionByName(delta_events).where(F.col("month_start") <= F.lit(end).cast("date"))
+    lines = wide.where((F.col("original_credit_limit") > 0) & F.col("funding1").isNotNull()).select(
+        "loan_id",
+        F.col("original_credit_limit").cast(TOTAL).alias("_limit"),
+        _grid_bucket(F.col("funding1"), start, end).alias("_enter"),
+    )
+    counted = F.greatest(_grid_bucket(F.col("accounting_date"), start, end), F.col("_enter"))
+    monthly = (
+        daily.join(lines, "loan_id", "inner")
+        .groupBy("loan_id", "_limit", "_enter", F.when(F.col("accounting_date").isNotNull(), counted).alias("_month"))
+        .agg(F.sum("delta").cast(TOTAL).alias("_d"))
+    )
+    # The first of a loan's rows brings its line along.
+    first = F.row_number().over(Window.partitionBy("loan_id").orderBy("_month")) == 1
+    rows = monthly.select("*", F.when(first, F.col("_enter")).alias("_line"))
+    none = F.lit(None).cast(TOTAL)
+    delta = F.struct(F.col("_month").alias("month_start"), F.lit(0).alias("lines"), none.alias("total_limit"), F.col("_d").alias("principal"))
+    line = F.struct(F.col("_line").alias("month_start"), F.lit(1).alias("lines"), F.col("_limit").alias("total_limit"), none.alias("principal"))
+    events = rows.select(F.inline(F.array(delta, line))).where(F.col("month_start") <= F.lit(end).cast("date"))
     acc = _accumulate_on_grid(events, ["lines", "principal", "total_limit"], start, end)
     return acc.select(
         "month_start",

@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, root)`` plus keyword parameters with the reporting defaults, so a scheduler or a
 notebook can call any of them the same way. Jobs that keep intermediate tables write them under the shared
-checkpoint folder (``spark.checkpoint.dir``), in a new folder for each run, or under the folder given as ``out``,
-which must not exist yet. No job replaces or removes files that are already there.
+checkpoint folder (``spark.checkpoint.dir``), or in the folder given as ``out``. Each run writes a new folder there
+and becomes the current run of ``out`` (``sources.staging.current_run``) once it is complete. Jobs that take ``staged``
+read the tables that an earlier run staged in that folder instead of building them again.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from drawline.operators import (
     survival,
 )
 from drawline.plans.lending import REPORT_DATE, LendingReport, utilization_ratios
-from drawline.session import configure, scratch_path
-from drawline.sources.staging import export_result, stage_table, staging_folder
-from drawline.sources.tables import LENDING_TABLES, LendingTables, load_lending_tables
+from drawline.session import configure, cut_lineage
+from drawline.sources.staging import current_run, export_result, run_folder, stage_table
+from drawline.sources.tables import LENDING_TABLES, LendingTables, inline_table, load_lending_tables
 
 # The day used by the point-in-time principal job unless another is given.
 POINT_IN_TIME = "2023-07-01"
@@ -37,9 +38,10 @@ def _tables(spark: SparkSession, root: str) -> LendingTables:
     return load_lending_tables(spark, root)
 
 
-def output_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for the written results of one run of a job, under the shared checkpoint root."""
-    return scratch_path(spark, f"output-{job}")
+def _report(spark: SparkSession, root: str, folder: str, staged: str | None = None, **how) -> LendingReport:
+    """A report that stages its tables in ``folder`` and reads those that the current run in ``staged`` has."""
+    earlier = current_run(spark, staged) if staged else None
+    return LendingReport(_tables(spark, root), stage_folder=folder, earlier=earlier, **how)
 
 
 # Draws ---------------------------------------------------------------------------------------------------------
@@ -47,8 +49,8 @@ def output_folder(spark: SparkSession, job: str) -> str:
 
 def draw_sequence(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ids of each loan's first six funded draws and the days between them; staged for later results."""
-    report = LendingReport(_tables(spark, root), stage=True, stage_folder=out)
-    return report.draw_sequence()
+    with run_folder(spark, "draw-sequence", out) as folder:
+        return _report(spark, root, folder).draw_sequence()
 
 
 def draw_sequence_by_date(spark: SparkSession, root: str) -> DataFrame:
@@ -58,8 +60,8 @@ def draw_sequence_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 def draw_amounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Credit limit and first six draw amounts per loan with terms; staged for utilization."""
-    report = LendingReport(_tables(spark, root))
-    return stage_table(report.draw_amounts(), "draw_amounts", out)
+    with run_folder(spark, "draw-amounts", out) as folder:
+        return stage_table(LendingReport(_tables(spark, root)).draw_amounts(), "draw_amounts", folder)
 
 
 def draw_amounts_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -115,15 +117,16 @@ def entry_account_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_enrich(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The enriched financial ledger of product-6 loans, staged for the balance and survival results."""
-    return stage_table(ledger.ledger_enrich(_tables(spark, root)), "accounting_table", out)
+    with run_folder(spark, "ledger-enrich", out) as folder:
+        return _report(spark, root, folder).enriched
 
 
 def ledger_by_effective_date(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The enriched ledger written in effective-date order (NULLs last, ties by entry id)."""
     ordered = ledger.sort_ledger(ledger.ledger_enrich(_tables(spark, root)))
-    path = out or output_folder(spark, "ledger_by_effective_date")
-    # A global sort range-partitions the rows, so the written part files are in order, one range each.
-    ordered.write.mode("errorifexists").parquet(path)
+    with run_folder(spark, "ledger-by-date", out) as path:
+        # A global sort range-partitions the rows, so the written part files are in order, one range each.
+        ordered.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     return ledger.sort_ledger(written).select(
         "entry_id", "loan_id", "accounting_date", "effective_date", "activity_id", "amount"
@@ -194,16 +197,15 @@ def principal_at_draw(spark: SparkSession, root: str) -> DataFrame:
     return LendingReport(_tables(spark, root)).principal_at_draw()
 
 
-def draw_utilization(spark: SparkSession, root: str, out: str | None = None, on_zero: str = "null") -> DataFrame:
+def draw_utilization(
+    spark: SparkSession, root: str, out: str | None = None, on_zero: str = "null", staged: str | None = None
+) -> DataFrame:
     """Utilization of the first six draws; stages its inputs and writes the result table."""
-    folder = out or staging_folder(spark, "utilization")
-    report = LendingReport(_tables(spark, root), stage=True, stage_folder=folder)
-    amounts = stage_table(report.draw_amounts(), "draw_amounts", folder)
-    at_draw = stage_table(report.principal_at_draw(), "draw_principal_ar", folder)
-    result = utilization_ratios(at_draw, amounts, report.n_draws, on_zero)
-    path = f"{folder}/draw_utilization"
-    result.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    with run_folder(spark, "utilization", out) as folder:
+        report = _report(spark, root, folder, staged)
+        amounts = stage_table(report.draw_amounts(), "draw_amounts", folder)
+        at_draw = stage_table(report.principal_at_draw(), "draw_principal_ar", folder)
+        return stage_table(utilization_ratios(at_draw, amounts, report.n_draws, on_zero), "draw_utilization", folder)
 
 
 def headroom_at_draw(spark: SparkSession, root: str) -> DataFrame:
@@ -259,11 +261,11 @@ def repayment_frequency_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_default(spark: SparkSession, root: str) -> DataFrame:
-    return installments.first_default(_tables(spark, root).schedule)
+    return installments.first_default(_tables(spark, root).installments)
 
 
 def loan_maturity(spark: SparkSession, root: str) -> DataFrame:
-    return installments.loan_maturity(_tables(spark, root).schedule)
+    return installments.loan_maturity(_tables(spark, root).installments)
 
 
 def roll_rate_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -291,13 +293,12 @@ def _survival(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     return LendingReport(_tables(spark, root), as_of=as_of).survival
 
 
-def survival_table(spark: SparkSession, root: str, as_of: str = REPORT_DATE, out: str | None = None) -> DataFrame:
+def survival_table(
+    spark: SparkSession, root: str, as_of: str = REPORT_DATE, out: str | None = None, staged: str | None = None
+) -> DataFrame:
     """The 41-column survival table, from the staged draw sequence and ledger, written to an output folder."""
-    folder = out or output_folder(spark, "survival")
-    report = LendingReport(_tables(spark, root), as_of=as_of, stage=True, stage_folder=f"{folder}/staged")
-    path = f"{folder}/survival_table"
-    report.survival.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    with run_folder(spark, "survival", out) as folder:
+        return stage_table(_report(spark, root, folder, staged, as_of=as_of).survival, "survival_table", folder)
 
 
 def survival_table_long(spark: SparkSession, root: str, as_of: str = REPORT_DATE) -> DataFrame:
@@ -345,18 +346,15 @@ def lending_report_run(spark: SparkSession, root: str, as_of: str = REPORT_DATE,
     results; the daily principal movement is staged as well, because utilization and the survival table both read
     it. Returns one row per delivered result with the number of rows written.
     """
-    folder = out or output_folder(spark, "lending_report")
-    report = LendingReport(
-        _tables(spark, root), as_of=as_of, stage=True, stage_folder=f"{folder}/staged", stage_daily=True
-    )
-    _ = report.wide, report.account_classes, report.enriched, report.daily
-    results = {
-        "draw_amounts_preview": report.draw_amounts_preview(100),
-        "draw_utilization": report.draw_utilization(),
-        "survival_table": report.survival,
-    }
-    counts = [(name, export_result(df, f"{folder}/{name}")) for name, df in results.items()]
-    return spark.createDataFrame(counts, "result string, rows bigint")
+    with run_folder(spark, "lending-report", out) as folder:
+        report = _report(spark, root, folder, as_of=as_of)
+        results = {
+            "draw_amounts_preview": report.draw_amounts_preview(100),
+            "draw_utilization": report.draw_utilization(),
+            "survival_table": report.survival,
+        }
+        counts = [(name, export_result(df, f"{folder}/{name}")) for name, df in results.items()]
+    return inline_table(spark, counts, "result string, rows bigint")
 
 
 def lending_tables_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -364,57 +362,52 @@ def lending_tables_load(spark: SparkSession, root: str, out: str | None = None)
 
     Returns one row per table: rows read, exact repeats dropped, rows quarantined and rows kept.
     """
-    folder = out or output_folder(spark, "lending_load")
     t = _tables(spark, root)
-    flagged = quality.quarantine_rows(t)
     quarantined, summaries = [], []
-    for name in LENDING_TABLES:
-        rows = flagged[name]
-        data_cols = [c for c in rows.columns if c != "reason"]
-        rows.where(F.col("reason").isNull()).select(*data_cols).write.mode("errorifexists").parquet(
-            f"{folder}/clean/{name}"
-        )
-        quarantined.append(
-            rows.where(F.col("reason").isNotNull()).select(
-                F.lit(name).alias("table_name"), "reason", F.to_json(F.struct(*data_cols)).alias("row")
-            )
-        )
-        # Raw rows and kept-once rows are stacked and counted in one aggregate.
-        read = getattr(t, name).select(F.lit(1).alias("_r"), F.lit(0).alias("_o"), F.lit(0).alias("_q"))
-        once = rows.select(F.lit(0).alias("_r"), F.lit(1).alias("_o"), F.col("reason").isNotNull().cast("int").alias("_q"))
-        summaries.append(
-            read.unionByName(once)
-            .agg(F.sum("_r").alias("rows_read"), F.sum("_o").alias("_once"), F.sum("_q").alias("rows_quarantined"))
-            .select(
-                F.lit(name).alias("table_name"),
-                F.col("rows_read").cast("long").alias("rows_read"),
-                (F.col("rows_read") - F.col("_once")).cast("long").alias("repeats_dropped"),
-                F.col("rows_quarantined").cast("long").alias("rows_quarantined"),
-                (F.col("_once") - F.col("rows_quarantined")).cast("long").alias("rows_kept"),
-            )
-        )
-    reduce(DataFrame.unionByName, quarantined).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    with run_folder(spark, "lending-load", out) as folder:
+        flagged = quality.quarantine_rows(t)
+        for name in LENDING_TABLES:
+            # References are checked once: the clean rows, the quarantine and the counts read the checked table.
+            rows = cut_lineage(flagged[name], spark, f"checked-{name}")
+            data = [c for c in rows.columns if c != "reason"]
+            clean = rows.where(F.col("reason").isNull()).select(*data)
+            clean.write.mode("errorifexists").parquet(f"{folder}/clean/{name}")
+            bad = rows.where(F.col("reason").isNotNull())
+            quarantined.append(bad.select(F.lit(name).alias("table_name"), "reason", F.to_json(F.struct(*data)).alias("row")))
+            summaries.append(_load_counts(name, getattr(t, name), rows))
+        reduce(DataFrame.unionByName, quarantined).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return reduce(DataFrame.unionByName, summaries)
 
 
+def _load_counts(name: str, raw: DataFrame, checked: DataFrame) -> DataFrame:
+    """One row of counts: raw rows and checked rows are stacked and counted in one aggregate."""
+    read = raw.select(F.lit(1).alias("_r"), F.lit(0).alias("_o"), F.lit(0).alias("_q"))
+    once = checked.select(F.lit(0).alias("_r"), F.lit(1).alias("_o"), F.col("reason").isNotNull().cast("int").alias("_q"))
+    counts = read.unionByName(once).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("_r", "_o", "_q")])
+    return counts.select(
+        F.lit(name).alias("table_name"),
+        F.col("_r").alias("rows_read"),
+        (F.col("_r") - F.col("_o")).alias("repeats_dropped"),
+        F.col("_q").alias("rows_quarantined"),
+        (F.col("_o") - F.col("_q")).alias("rows_kept"),
+    )
+
+
 def ledger_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Entries that cannot be booked to a loan balance, one row per reason; writes the quarantine table."""
-    folder = out or output_folder(spark, "ledger_quarantine")
-    t = _tables(spark, root)
-    path = f"{folder}/quarantine"
-    quality.ledger_quarantine(t).write.mode("errorifexists").parquet(path)
-    quality.clean_ledger_entries(t).write.mode("errorifexists").parquet(f"{folder}/clean_entries")
-    return spark.read.parquet(path)
+    with run_folder(spark, "ledger-quarantine", out) as folder:
+        flags = cut_lineage(quality.ledger_quarantine_flags(_tables(spark, root)), spark, "ledger-flags")
+        quality.clean_ledger_entries(flags).write.mode("errorifexists").parquet(f"{folder}/clean_entries")
+        return stage_table(quality.ledger_quarantine(flags), "quarantine", folder)
 
 
 def loan_terms_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per loan of loan_terms with its copy count; writes the deduplicated table and the repeated loans."""
-    folder = out or output_folder(spark, "loan_terms_dedup")
-    path = f"{folder}/loan_terms"
-    deduped = quality.loan_terms_dedup(_tables(spark, root).loan_terms)
-    deduped.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
-    written.where(F.col("copies") > 1).write.mode("errorifexists").parquet(f"{folder}/repeated_loans")
+    with run_folder(spark, "loan-terms", out) as folder:
+        path = f"{folder}/loan_terms"
+        quality.loan_terms_dedup(_tables(spark, root).loan_terms).write.mode("errorifexists").parquet(path)
+        written = spark.read.parquet(path)
+        written.where(F.col("copies") > 1).write.mode("errorifexists").parquet(f"{folder}/repeated_loans")
     return written
 
 

@@ -7,21 +7,21 @@
 * ``daily``: per loan and posting day, the net principal movement;
 * ``outcomes``: per loan, first default and maturity from the installment schedule.
 
-With ``stage=True`` the draw sequence, the account classes and the enriched ledger are written once as staged
-tables in a new folder of the run (or ``stage_folder``), and the balances are rebuilt from the staged ledger. With
-``stage_daily=True`` as well, the daily movement is staged too, so that several balance results read one small
-per-loan-day table instead of each aggregating the whole enriched ledger again.
+With a ``stage_folder`` the draw sequence, the account classes, the enriched ledger and the daily movement are written
+there once as staged tables, and the results read them. With ``earlier``, the folder of an earlier run, the tables that
+it staged are read instead of being built again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawline.operators import balances, draws, installments, ledger, survival
-from drawline.sources.staging import stage_table, staging_folder
+from drawline.sources.staging import stage_table, staged_table
 from drawline.sources.tables import TOTAL, LendingTables
 
 # The reporting date of the jobs. Results are repeatable for a fixed date; pass as_of=None for today.
@@ -58,9 +58,8 @@ class LendingReport:
         n_months: int = balances.N_MONTHS,
         product_id: int = ledger.PRODUCT_ID,
         ledger_name: str = ledger.LEDGER,
-        stage: bool = False,
         stage_folder: str | None = None,
-        stage_daily: bool = False,
+        earlier: str | None = None,
     ):
         self.t = tables
         self.as_of = as_of
@@ -68,39 +67,40 @@ class LendingReport:
         self.n_months = n_months
         self.product_id = product_id
         self.ledger_name = ledger_name
-        self.stage = stage
         self.stage_folder = stage_folder
-        self.stage_daily = stage_daily
+        self.earlier = earlier
 
-    def _staged(self, df: DataFrame, name: str) -> DataFrame:
-        if not self.stage:
-            return df
-        if self.stage_folder is None:
-            self.stage_folder = staging_folder(df.sparkSession)
-        return stage_table(df, name, self.stage_folder)
+    def _staged(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table that the earlier run staged, or else the built one, staged if this run stages tables."""
+        found = staged_table(self.t.spark, name, self.earlier) if self.earlier else None
+        if found is not None:
+            return found
+        return stage_table(build(), name, self.stage_folder) if self.stage_folder else build()
 
     @cached_property
     def wide(self) -> DataFrame:
-        return self._staged(draws.wide_draws(self.t, self.n_draws), "all_draws")
+        return self._staged("all_draws", lambda: draws.wide_draws(self.t, self.n_draws))
 
     @cached_property
     def account_classes(self) -> DataFrame:
-        return self._staged(ledger.account_classify(self.t.accounts), "account_flags")
+        return self._staged("account_flags", lambda: ledger.account_classify(self.t.accounts))
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._staged(ledger.ledger_enrich(self.t, self.product_id, self.ledger_name), "accounting_table")
+        def build() -> DataFrame:
+            return ledger.ledger_enrich(self.t.replace(accounts=self.account_classes), self.product_id, self.ledger_name)
+
+        return self._staged("accounting_table", build)
 
     @cached_property
     def daily(self) -> DataFrame:
-        if self.stage:
-            daily = ledger.daily_from_enriched(self.enriched)
-            return self._staged(daily, "daily_principal") if self.stage_daily else daily
+        if self.stage_folder or self.earlier:
+            return self._staged("daily_principal", lambda: ledger.daily_from_enriched(self.enriched))
         return ledger.daily_principal_deltas(self.t, self.product_id, self.ledger_name)
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return installments.installment_outcomes(self.t.schedule)
+        return installments.installment_outcomes(self.t.installments)
 
     # Draw results -------------------------------------------------------------------------------------------------
 
@@ -125,14 +125,13 @@ class LendingReport:
     def draw_utilization(self, on_zero: str = "null") -> DataFrame:
         return utilization_ratios(self.principal_at_draw(), self.draw_amounts(), self.n_draws, on_zero)
 
+    def credit_limits(self) -> DataFrame:
+        return draws.loans_with_terms(self.t).select("loan_id", "original_credit_limit")
+
     def headroom_at_draw(self) -> DataFrame:
         """One row per loan with terms and ledger rows and each existing funded draw K <= 6."""
-        first = draws.first_draws(self.t.draw_requests, self.n_draws)
-        loans = self.wide.select("loan_id", "original_credit_limit").join(
-            ledger.ledgered_loans(self.daily), "loan_id", "inner"
-        )
-        rows = first.join(loans, "loan_id", "inner")
-        at = balances.principal_before(self.daily, rows, cutoff="funding_date", out="principal_before")
+        rows = draws.first_draws(self.t.draw_requests, self.n_draws).join(self.credit_limits(), "loan_id", "inner")
+        at = balances.principal_before(self.daily, rows, cutoff="funding_date")
         return at.select(
             "loan_id",
             F.col("n").cast("int").alias("draw_number"),
@@ -142,13 +141,17 @@ class LendingReport:
         )
 
     def all_draw_balances(self) -> DataFrame:
-        """Every funded draw of loans with terms and ledger rows, with the principal just before it."""
+        """Every funded draw of loans with terms and ledger rows, with the principal just before it.
+
+        Limits and balances are looked up once per loan and day of its draws, and meet the draws on both, so a loan
+        with very many draws is spread over tasks.
+        """
         numbered = draws.numbered_funded_draws(self.t.draw_requests)
-        loans = self.wide.select("loan_id", "original_credit_limit").join(
-            ledger.ledgered_loans(self.daily), "loan_id", "inner"
-        )
-        rows = numbered.join(loans, "loan_id", "inner")
-        return balances.principal_before(self.daily, rows, cutoff="funding_date", out="principal_before")
+        days = numbered.select("loan_id", "funding_date").distinct().join(self.credit_limits(), "loan_id", "inner")
+        at = balances.principal_before(self.daily, days, cutoff="funding_date")
+        at = at.withColumnsRenamed({"loan_id": "_loan", "funding_date": "_day"})
+        same_day = numbered["funding_date"].eqNullSafe(at["_day"])
+        return numbered.join(at, (numbered["loan_id"] == at["_loan"]) & same_day, "inner").drop("_loan", "_day")
 
     def utilization_all_draws(self) -> DataFrame:
         rows = self.all_draw_balances()

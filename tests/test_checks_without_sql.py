@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from drawline.operators import chains
 from drawline.plans import jobs
+from drawline.sources.staging import current_run
 from drawline.sources.tables import SCHEMAS
 from tests.compare import duckdb_result
 
@@ -93,7 +94,7 @@ def test_lending_report_run_writes_the_standalone_results(spark, testdata, tmp_p
         ("draw_utilization", jobs.draw_utilization(spark, root)),
         ("survival_table", jobs.survival_table(spark, root)),
     ]:
-        written = spark.read.parquet(f"{out}/{name}")
+        written = spark.read.parquet(f"{current_run(spark, out)}/{name}")
         assert written.columns == standalone.columns
         assert written.exceptAll(standalone).count() == 0, name
         assert standalone.exceptAll(written).count() == 0, name

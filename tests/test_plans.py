@@ -1,4 +1,9 @@
-"""Physical plans: no cartesian products, nested-loop joins or row-at-a-time Python UDFs; filters reach the scans."""
+"""Physical plans: no cartesian products, nested-loop joins or row-at-a-time Python UDFs; filters reach the scans.
+
+Plans that matter for large tables are made with automatic broadcasts off, as no loan-level table is small there.
+"""
+
+import re
 
 import pytest
 
@@ -15,6 +20,16 @@ PLAIN_JOBS = [
 ]
 
 
+@pytest.fixture
+def large(spark):
+    """No automatic broadcasts."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield spark
+    spark.conf.set(name, before)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -37,15 +52,37 @@ def test_first_six_draws_limit_before_the_shuffle(spark, testdata):
     assert "WindowGroupLimit" in text
 
 
-def test_balances_aggregate_before_meeting_loans(spark, testdata):
-    # The daily aggregate of the ledger is computed below the join with the loans table.
-    text = plan(jobs.point_in_time_principal(spark, f"{testdata}/sf0.001"))
-    join_at = text.find("Join")
-    assert "HashAggregate" in text[join_at:], text
+def joins(text: str) -> list[tuple[list[str], str, list[str]]]:
+    """Each shuffled join of a plan as (operators above it, its line, operators below it)."""
+    lines = [line for line in text.split("\n") if re.search(r"[A-Za-z]", line)]
+    depth = [re.search(r"[A-Za-z*(]", line).start() for line in lines]
+    found = []
+    for i, line in enumerate(lines):
+        if "SortMergeJoin" in line:
+            above, level = [], depth[i]
+            for j in range(i - 1, -1, -1):
+                if depth[j] < level:
+                    above.append(lines[j])
+                    level = depth[j]
+            end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+            found.append((above, line, lines[i + 1 : end]))
+    return found
+
+
+@pytest.mark.parametrize("name", ["point_in_time_principal", "payment_breakdown"])
+def test_entries_are_summed_before_they_meet_loans(large, testdata, name):
+    found = joins(plan(getattr(jobs, name)(large, f"{testdata}/sf0.001")))
+    with_loans = [below for _, _, below in found if any("loans.parquet" in line for line in below)]
+    assert with_loans
+    assert all(any("Aggregate" in line for line in below) for below in with_loans)
+
+
+@pytest.mark.parametrize("name", ["headroom_at_draw", "utilization_all_draws", "overlimit_draws", "credit_line_usage_by_month"])
+def test_the_ledger_is_read_once(large, testdata, name):
+    text = plan(getattr(jobs, name)(large, f"{testdata}/sf0.001"))
+    assert len(re.findall(r"FileScan parquet .*entries\.parquet", text)) == 1
 
 
 def test_scans_read_only_needed_columns(spark, testdata):
     text = plan(jobs.draw_id_range(spark, f"{testdata}/sf0.001"))
-    assert "ReadSchema: struct<draw_request_id:bigint,loan_id:bigint,pending:boolean>" in text or (
-        "amount" not in text.split("ReadSchema")[1].split("\n")[0]
-    )
+    assert "ReadSchema: struct<draw_request_id:bigint,loan_id:bigint,pending:boolean>" in text
