@@ -147,9 +147,10 @@ def _node_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
                 [batch.column("node"), _lists(sets), sizes, _lists([_sketch(own) for own in sets])], ["node", "shingles", "size", "sketch"]
             )
 
-    texts = docs.select(document_key(), "text").join(nodes, "row").select("node", "text")
+    # Rows alike lie together after the join already, so that only texts are shuffled, and no sets.
+    texts = docs.select(document_key(), "text").join(nodes, "row").dropDuplicates(["row"]).select("node", "text")
     schema = "node bigint, shingles array<bigint>, size bigint, sketch array<bigint>"
-    return texts.mapInArrow(work, schema).dropDuplicates(["node"])
+    return texts.mapInArrow(work, schema)
 
 
 def _may_be_similar(similarity: float) -> Column:
@@ -179,15 +180,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)
-    prints = scratch.keep(_fingerprints(docs, shingle, similarity), "fingerprints")
-
-    signed = prints.select(F.explode("signatures").alias("signature"), "node")
+    full = scratch.keep(_fingerprints(docs, shingle, similarity), "fingerprints")
+    signed = full.select(F.explode("signatures").alias("signature"), "node")
     group = Window.partitionBy("signature")
     several = F.min("node").over(group) != F.max("node").over(group)
     shared = signed.withColumn("several", several).where("several").select("signature", "node").distinct()
     shared = scratch.keep(shared, "signatures")
+    # The signatures take far more space than the rest, and most of them are of no more use.
+    prints = scratch.keep(full.select("row", "doc_id", "n_shingles", "node", (F.size("signatures") > 0).alias("signed")), "documents")
+    scratch.remove("fingerprints")
 
-    nodes = shared.select("node").distinct().join(prints.where(F.size("signatures") > 0), "node")
+    nodes = shared.select("node").distinct().join(prints.where("signed"), "node")
     nodes = nodes.groupBy("node").agg(F.min("row").alias("row"))
     sets = scratch.keep(_node_sets(docs, nodes, shingle), "shingles")
 
@@ -197,12 +200,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     stars = shared.join(hubs, "signature").where("node != b").select(F.col("node").alias("a"), "b").distinct()
     a, b = _sides(sets.select("node", "size", "sketch"))
     stars = stars.join(a, stars["a"] == a["node_a"]).join(b, stars["b"] == b["node_b"]).where(_may_be_similar(similarity))
-    roots = connected_components(_links(stars.select("a", "b"), sets, similarity))
+    roots = connected_components(scratch.keep(_links(stars.select("a", "b"), sets, similarity), "links"))
 
-    rest = _links(_open_pairs(shared, sets, roots, similarity, scratch), sets, similarity)
+    rest = scratch.keep(_links(_open_pairs(shared, sets, roots, similarity, scratch), sets, similarity), "more-links")
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
-    rows = prints.drop("signatures").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = prints.drop("signed").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = rows.where("node is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = rows.join(first, "root", "left")
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))

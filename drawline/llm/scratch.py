@@ -8,21 +8,25 @@ from drawline.session import scratch_path
 
 
 class Scratch:
-    """Tables written to new folders under the shared checkpoint folder. ``remove`` deletes these folders, no others."""
+    """Named tables in new folders under the shared checkpoint folder. ``remove`` deletes these folders, no others."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folders: list[str] = []
+        self._folders: dict[str, str] = {}
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write df and read it back: it is computed once and outlives lost executors."""
+        # Executors drop the shuffle files of earlier steps once the driver has collected their plans, which may else
+        # take long.
+        self.spark._jvm.System.gc()
         folder = scratch_path(self.spark, name)
         df.write.mode("errorifexists").parquet(folder)
-        self._folders.append(folder)
+        self._folders[name] = folder
         return self.spark.read.parquet(folder)
 
-    def remove(self) -> None:
+    def remove(self, *names: str) -> None:
+        """Delete the tables with these names, or all that are left."""
         jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        while self._folders:
-            path = jvm.org.apache.hadoop.fs.Path(self._folders.pop())
+        for name in names or list(self._folders):
+            path = jvm.org.apache.hadoop.fs.Path(self._folders.pop(name))
             path.getFileSystem(conf).delete(path, True)
