@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from drawline.sources.tables import TOTAL
 
-# The fixed account class map of the lending script: account code -> class. Exact match; case and spaces matter.
+# The fixed account class map: account code -> class. Exact match; case and spaces matter.
 ACCOUNT_CLASSES: dict[str, str] = {
     "principal_current": "AR",
     "principal_past_due": "AR",

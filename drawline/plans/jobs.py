@@ -340,7 +340,7 @@ def approx_utilization_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lending_report_run(spark: SparkSession, root: str, as_of: str = REPORT_DATE, out: str | None = None) -> DataFrame:
-    """The whole lending script as one job: preview, utilization and survival table, written as tables.
+    """The whole lending report as one job: preview, utilization and survival table, written as tables.
 
     The draw sequence, the account classes and the enriched ledger are staged once and shared by the three
     results; the daily principal movement is staged as well, because utilization and the survival table both read
