@@ -44,7 +44,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     ordered = hashed.repartitionByRange("a", "b", "doc_id", "row").sortWithinPartitions("a", "b", "doc_id", "row", "place")
     first = ordered.groupBy("a", "b", "doc_id", "row").agg(F.min("place").alias("place"))
     common = first.groupBy("a", "b").agg(F.count("*").alias("docs"), F.max(F.struct("doc_id", "row"))["row"].alias("holder"))
-    dropped = hashed.join(common.where(F.col("docs") >= min_docs), ["a", "b"]).where("row != holder")
+    # As a written table, they meet the lines in a join whose partitions Spark can split where one line is everywhere.
+    common = cut_lineage(common.where(F.col("docs") >= min_docs), spark, "common-lines")
+    dropped = hashed.join(common, ["a", "b"]).where("row != holder")
 
     number = F.floor(F.col("place") / 64).cast("int")
     bits = dropped.groupBy("row", number.alias("number")).agg(F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("bits"))

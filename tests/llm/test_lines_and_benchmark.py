@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from drawline.llm import queries
 from drawline.llm.decontamination import benchmark_hits, without_benchmark
-from drawline.llm.line_dedup import without_repeated_lines
+from drawline.llm.line_dedup import keep_bitmaps, without_repeated_lines
 from tests.llm.made import FOLD, odd_texts, sha, table, words
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -42,6 +42,25 @@ def test_long_documents_and_odd_texts(spark):
     assert without_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_a_line_in_every_document_is_split_among_tasks(spark):
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name) for name in low}
+    try:
+        for name, value in low.items():
+            spark.conf.set(name, value)
+        maps = keep_bitmaps(table(spark, [f"a line that every document has\nand one of its own, number {i}" for i in range(4000)]))
+        assert len(maps.collect()) == 3999
+        assert "SortMergeJoin(skew=true)" in maps._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plain_hits(text, items, window=10):
     own, hit, named = words(text, WORD), set(), set()
     places = defaultdict(list)
