@@ -194,9 +194,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     nodes = nodes.groupBy("node").agg(F.min("row").alias("row"))
     sets = scratch.keep(_node_sets(docs, nodes, shingle), "shingles")
 
-    sizes = shared.groupBy("signature").agg(F.count("*").alias("size"))
+    # Totals per group are written before they meet the group's rows: Spark can split the partitions of a join between
+    # tables, but not those of a join with an aggregate on the same key, and one group may hold much of the corpus.
+    sizes = scratch.keep(shared.groupBy("signature").agg(F.count("*").alias("size")), "sizes")
     central = shared.join(sizes, "signature").groupBy("node").agg(F.sum("size").alias("weight"))
     hubs = shared.join(central, "node").groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
+    hubs = scratch.keep(hubs, "hubs")
     stars = shared.join(hubs, "signature").where("node != b").select(F.col("node").alias("a"), "b").distinct()
     a, b = _sides(sets.select("node", "size", "sketch"))
     stars = stars.join(a, stars["a"] == a["node_a"]).join(b, stars["b"] == b["node_b"]).where(_may_be_similar(similarity))
@@ -207,7 +210,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
 
     rows = prints.drop("signed").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = rows.where("node is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = rows.join(first, "root", "left")
+    named = rows.join(scratch.keep(first, "names"), "root", "left")
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     found = named.select("row", "doc_id", "n_shingles", F.col("root").alias("node"), own.alias("component_id"))
     found = cut_lineage(found, spark, "near-duplicates")
@@ -225,7 +228,8 @@ def _open_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame, similarity
     """Pairs (a, b) that share a signature, lie in different components and may still be similar."""
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    placed = placed.join(several.where("low != high").select("signature"), "signature")
+    several = scratch.keep(several.where("low != high").select("signature"), "open-groups")
+    placed = placed.join(several, "signature")
     placed = scratch.keep(placed.join(sets.select("node", "size", "sketch"), "node"), "open")
     a, b = _sides(placed)
     apart = (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
