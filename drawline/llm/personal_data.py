@@ -18,6 +18,16 @@ _PART = "(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))"
 REACH = 40  # characters before a span in which context words count
 REPORTED = 0.5  # lowest score at which a kind without a fixed rule is reported
 
+#: The length of an international account number by its country code, for all countries that issue them.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in ACCOUNT_LENGTHS.items())
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -43,7 +53,11 @@ def mod_97(match: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data. ``fixed`` kinds are reported whenever their check holds."""
+    """A kind of personal data. ``fixed`` kinds are reported whenever their check holds.
+
+    With ``head``, the pattern takes only that many characters and looks ahead at the whole match, its first group. So
+    a match that fails its check doesn't hide one that begins inside it.
+    """
 
     name: str
     pattern: str
@@ -52,6 +66,7 @@ class Kind:
     context: str
     fixed: bool = True
     needs: str = ""
+    head: int = 0
 
 
 KINDS = (
@@ -59,7 +74,7 @@ KINDS = (
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda m: m.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$"), 0.6, "ip|address|host|server", needs="."),
     Kind("card", r"[0-9](?:[ -]?[0-9]){13,}+", luhn, 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(10, 15), 0.6, "phone|call|tel|mobile|fax", needs="+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", mod_97, 0.8, "iban|account|bank", fixed=False),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=({_ACCOUNT})(?![A-Za-z0-9]))[A-Z]{{2}}[0-9]{{2}}", mod_97, 0.8, "iban|account|bank", fixed=False, head=4),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.3, "ssn|social|security", fixed=False, needs="-"),
 )
 _SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,score:double>"
@@ -73,11 +88,14 @@ def _spans(kind: Kind, rank: int) -> Column:
         match, gap = x["match"], x["gap"]
         start = at["at"] + F.length(gap)
         end = start + F.length(match)
+        taken = F.left(match, F.lit(kind.head)) if kind.head else match
         near = F.lower(F.right(gap, F.lit(REACH))).rlike(kind.context)
         score = F.when(near, F.lit(min(1.0, kind.score + 0.2))).otherwise(F.lit(kind.score))
         holds = kind.check(match) if kind.fixed else kind.check(match) & (score >= REPORTED)
+        if kind.head:
+            holds &= F.coalesce(start >= F.try_element_at(at["spans"], F.lit(-1))["end"], F.lit(True))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"), score.alias("score")).cast(_SPAN)
-        return F.struct(end.cast("bigint").alias("at"), F.when(holds, F.concat(at["spans"], F.array(span))).otherwise(at["spans"]).alias("spans"))
+        return F.struct((start + F.length(taken)).cast("bigint").alias("at"), F.when(holds, F.concat(at["spans"], F.array(span))).otherwise(at["spans"]).alias("spans"))
 
     none = F.array().cast(f"array<{_SPAN}>")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
@@ -96,7 +114,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", text.alias("_text"))
     nothing = F.array().cast("array<string>")
     for kind in KINDS:
-        matches = F.regexp_extract_all("_text", F.lit(kind.pattern), F.lit(0))
+        matches = F.regexp_extract_all("_text", F.lit(kind.pattern), F.lit(1 if kind.head else 0))
         rows = rows.withColumn(f"_{kind.name}", F.when(F.contains("_text", F.lit(kind.needs)), matches).otherwise(nothing))
     for kind in KINDS:
         between = F.when(F.size(f"_{kind.name}") > 0, F.split("_text", kind.pattern, -1))
