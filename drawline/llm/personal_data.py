@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _PART = "(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))"
-REACH = 40  # characters before a span in which context words count
+REACH = 40  # characters before a span in which context words, or a span of its kind that has context, count
 REPORTED = 0.5  # lowest score at which a kind without a fixed rule is reported
 
 #: The length of an international account number by its country code, for all countries that issue them.
@@ -74,7 +74,7 @@ KINDS = (
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda m: m.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$"), 0.6, "ip|address|host|server", needs="."),
     Kind("card", r"[0-9](?:[ -]?[0-9]){13,}+", luhn, 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(10, 15), 0.6, "phone|call|tel|mobile|fax", needs="+"),
-    Kind("iban", rf"(?<![A-Za-z0-9])(?=({_ACCOUNT})(?![A-Za-z0-9]))[A-Z]{{2}}[0-9]{{2}}", mod_97, 0.8, "iban|account|bank", fixed=False, head=4),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_ACCOUNT})(?![A-Za-z0-9])).{{4}}", mod_97, 0.8, "iban|account|bank", fixed=False, head=4),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.3, "ssn|social|security", fixed=False, needs="-"),
 )
 _SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,score:double>"
@@ -89,16 +89,21 @@ def _spans(kind: Kind, rank: int) -> Column:
         start = at["at"] + F.length(gap)
         end = start + F.length(match)
         taken = F.left(match, F.lit(kind.head)) if kind.head else match
-        near = F.lower(F.right(gap, F.lit(REACH))).rlike(kind.context)
+        last = F.try_element_at(at["spans"], F.lit(-1))
+        before = F.right(F.concat(at["before"], gap), F.lit(REACH))
+        listed = (last["score"] > kind.score) & (start - last["end"] <= REACH)
+        near = F.lower(before).rlike(kind.context) | F.coalesce(listed, F.lit(False))
         score = F.when(near, F.lit(min(1.0, kind.score + 0.2))).otherwise(F.lit(kind.score))
         holds = kind.check(match) if kind.fixed else kind.check(match) & (score >= REPORTED)
         if kind.head:
-            holds &= F.coalesce(start >= F.try_element_at(at["spans"], F.lit(-1))["end"], F.lit(True))
+            holds &= F.coalesce(start >= last["end"], F.lit(True))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"), score.alias("score")).cast(_SPAN)
-        return F.struct((start + F.length(taken)).cast("bigint").alias("at"), F.when(holds, F.concat(at["spans"], F.array(span))).otherwise(at["spans"]).alias("spans"))
+        spans = F.when(holds, F.concat(at["spans"], F.array(span))).otherwise(at["spans"])
+        seen = F.right(F.concat(before, taken), F.lit(REACH))
+        return F.struct((start + F.length(taken)).cast("bigint").alias("at"), seen.alias("before"), spans.alias("spans"))
 
     none = F.array().cast(f"array<{_SPAN}>")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("before"), none.alias("spans"))
     return F.when(F.size(f"_{kind.name}") > 0, F.aggregate(both, start, walk, lambda at: at["spans"])).otherwise(none)
 
 
