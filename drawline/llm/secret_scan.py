@@ -2,14 +2,18 @@
 
 A random key is a string that zstandard can't shorten, even when it is primed with common identifiers and has just
 read the text around the string. So a candidate's novelty is the number of bytes that it adds to the compressed size
-of its surroundings, per character. Candidates next to words such as "key" or "credential" whose novelty is high are
-reported besides the strings that match a known pattern.
+of its surroundings, per character; its own repeats there don't count. Candidates next to words such as "key" or
+"credential" whose novelty is high are reported besides the strings that match a known pattern. Strings with only marks
+and white space between them, such as the lines of a private key, share the words next to any of them.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -25,10 +29,13 @@ _HEX = re.compile(r"[0-9a-f]{16,}")  # a longest run of 16 or more
 #: Words that make a nearby string suspicious.
 SENSITIVE = ("password", "passwd", "secret", "token", "key", "auth", "credential", "bearer", "private", "login", "sign")
 _CONTEXT = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-REACH = 48  # characters between a sensitive word and a candidate, at most
+SHORTEST = 16
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST - 2},}}={{0,2}}")
+_LAST_LINE = re.compile(r"(?:\s|\\[nr])+([A-Za-z0-9+/]+={0,2})(?:\s|\\[nr])*-----END")  # of a key, however short
+REACH = 48  # characters between a sensitive word and a candidate on either side of it, at most
 AROUND = 256  # characters of surrounding text on either side that prime the compressor
 NOVELTY = 0.7  # compressed bytes per character; random base64 needs 0.75, words and identifiers far fewer
+BESIDE = 0.5  # enough in a row of strings where another one is new: single lines of a key vary around 0.75
 
 #: Identifiers and words that are common in code and settings. They prime the compressor, so they never count as new.
 IDENTIFIERS = """
@@ -61,11 +68,64 @@ class Compressor:
         self.zstd = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False, write_checksum=False)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        around = (text[max(0, start - AROUND) : start] + " " + text[end : end + AROUND]).encode()
+        own = text[start:end].rstrip("=")
+        reach, blank = AROUND + len(own), " " * len(own)  # so that repeats at the edge are whole
+        before = text[max(0, start - reach) : start].replace(own, blank)[-AROUND:]
+        around = (before + " " + text[end : end + reach].replace(own, blank)[:AROUND]).encode()
         both = self.zstd.compress(around + text[start:end].encode())
         return (len(both) - len(self.zstd.compress(around))) / (end - start)
 
 
+def _new_strings(text: str, taken: list[tuple[int, int]], compressor: Compressor) -> list[tuple[str, int, int, float]]:
+    """The new strings near sensitive words, apart from the ``taken`` places."""
+    strings = [m.span() for m in _CANDIDATE.finditer(text) if m.end() - m.start() >= SHORTEST]
+    firsts, taken_from, taken_to = [s[0] for s in strings], [t[0] for t in taken], list(accumulate((t[1] for t in taken), max))
+
+    def novelty(start: int, end: int) -> float:
+        """0 for a string that is short, without letters or digits, or taken."""
+        string, before = text[start:end], bisect_left(taken_from, end)
+        if len(string) < SHORTEST or not (re.search("[0-9]", string) and re.search("[A-Za-z]", string)) or (before and taken_to[before - 1] > start):
+            return 0.0
+        return compressor.novelty(text, start, end)
+
+    # Words in identifiers count for their neighbours; letters in a random string that happen to spell one don't.
+    inside, words, known = defaultdict(list), [], {}
+    for word in _CONTEXT.finditer(text):
+        at = bisect_right(firsts, word.start()) - 1
+        if at >= 0 and word.start() < strings[at][1]:
+            inside[at].append(word.end())
+            if at not in known:
+                known[at] = novelty(*strings[at]) < NOVELTY
+            if not known[at]:
+                continue
+        words.append(word.span())
+    ends = [w[1] for w in words]
+
+    spans, first = [], 0
+    while first < len(strings):
+        last = first
+        while last + 1 < len(strings) and strings[last + 1][0] - strings[last][1] <= REACH and not re.search("[A-Za-z0-9]", text[strings[last][1] : strings[last + 1][0]]):
+            last += 1
+        word = bisect_left(ends, strings[first][0] - REACH)
+        near = word < len(words) and words[word][0] <= strings[last][1] + REACH
+        row = []
+        for at in range(first, last + 1):
+            (start, end), own = strings[at], inside.get(at, [])
+            if near or own:  # whole, or what follows the words in it
+                places = dict.fromkeys((start, *own[:1], *own[-1:]))
+                measured = [(novelty(place, end), place) for place in places]
+                row.append((*next((m for m in measured if m[0] >= NOVELTY), measured[0]), end))
+        upto, enough = 0, BESIDE if near and any(r[0] >= NOVELTY for r in row) else NOVELTY
+        for found, start, end in row:
+            if found >= enough and start >= upto:
+                spans.append((NOVEL, start, end, found))
+                if rest := _LAST_LINE.match(text, end):
+                    upto = rest.end()
+                    spans.append((NOVEL, *rest.span(1), compressor.novelty(text, *rest.span(1))))
+        first = last + 1
+    return spans
+
+
 def secret_spans(text: str, compressor: Compressor) -> list[tuple[str, int, int, float]]:
     """The secrets of a text as (kind, start, end, novelty), by start and then by kind. Ends are exclusive."""
     lower = text.lower()  # only to skip texts without keywords: it may change lengths
@@ -75,18 +135,8 @@ def secret_spans(text: str, compressor: Compressor) -> list[tuple[str, int, int,
     spans += [(ACCESS, *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [(HEX, *m.span()) for m in _HEX.finditer(text)]
     spans = [(*s, compressor.novelty(text, *s[1:])) for s in spans]
-    taken, upto = sorted(s[1:3] for s in spans), 0
-    for word in _CONTEXT.finditer(text) if any(word in lower for word in SENSITIVE) else ():
-        place = max(upto, word.end())
-        while m := _CANDIDATE.search(text, place, min(len(text), word.end() + REACH + 16)):
-            m = _CANDIDATE.match(text, m.start())  # to its end, beyond the reach too
-            place = upto = m.end()
-            string = m[0]
-            if not (re.search("[0-9]", string) and re.search("[A-Za-z]", string)) or any(a < m.end() and m.start() < b for a, b in taken):
-                continue
-            novelty = compressor.novelty(text, *m.span())
-            if novelty >= NOVELTY:
-                spans.append((NOVEL, *m.span(), novelty))
+    if any(word in lower for word in SENSITIVE):
+        spans += _new_strings(text, sorted(s[1:3] for s in spans), compressor)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
