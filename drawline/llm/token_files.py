@@ -9,6 +9,7 @@ base is the number of ids in the parts before it.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -66,7 +67,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # the text of a special token is ordinary text
+        added = list(self.tokenizer.get_added_tokens_decoder().values())
+        longest_first = sorted((t.content.encode() for t in added), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, longest_first))) if added else None
+        # Tokens with rules about what stands beside them need the whole text.
+        self.whole = self.tokenizer.normalizer is not None or any(t.lstrip or t.rstrip or t.single_word for t in added)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._forget()
 
@@ -93,25 +98,39 @@ class Encoder:
             yield self._block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
             first = last
 
+    def _added_tokens(self, raw: bytes, bounds: np.ndarray) -> list[tuple[int, int]]:
+        """Where added tokens stand in the texts, or the texts that hold one if they have to be encoded whole."""
+        found = [m.span() for m in self.added.finditer(raw)] if self.added else []
+        # A match may reach from one text into the next, so the texts that it touches are searched one by one.
+        texts = {i for a, b in found for i in range(np.searchsorted(bounds, a, "right") - 1, np.searchsorted(bounds, b))}
+        spans = []
+        for a, b in ((int(bounds[i]), int(bounds[i + 1])) for i in sorted(texts)):
+            own = [m.span() for m in self.added.finditer(raw, a, b)]
+            spans += [(a, b)] if own and self.whole else own
+        return spans
+
     def _block(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, self.kind), np.zeros(len(bounds) - 1, np.int64)
-        starts = piece_starts(data)
+        starts, raw = piece_starts(data), data.tobytes()
+        added = self._added_tokens(raw, bounds)
+        for a, b in added:
+            starts[a:b] = False
         # Texts meet without white space here: what stands next to their edges may not be cut as in the text alone.
-        edges = bounds[1:-1]
+        # The same holds for the text on either side of an added token.
+        edges = np.concatenate([bounds, np.array(added, bounds.dtype).ravel()])
         for near in (edges - 1, edges, edges + 1):
             starts[near[(near > 0) & (near < len(data))]] = False
-        starts[bounds[:-1][bounds[:-1] < len(data)]] = True
+        starts[edges[edges < len(data)]] = True
         starts = np.flatnonzero(starts)
         ends = np.append(starts[1:], len(data))
         hashes, one, which = np.unique(slice_hashes(data, starts, ends, fold=False), return_index=True, return_inverse=True)
-        if len(self.hashes) > KNOWN_PIECES:
+        if len(self.hashes) > KNOWN_PIECES or len(self.ids) > 8 * KNOWN_PIECES:
             self._forget()
         at = np.searchsorted(self.hashes, hashes)
         new = at == len(self.hashes)
         new[~new] = self.hashes[at[~new]] != hashes[~new]
         if new.any():
-            raw = data.tobytes()
             self._learn(hashes[new], [raw[i:j].decode() for i, j in zip(starts[one[new]].tolist(), ends[one[new]].tolist())])
             at = np.searchsorted(self.hashes, hashes)
         at = at[which]

@@ -5,9 +5,10 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from drawline.llm import language, mixture, queries, shards
+from drawline.llm import language, mixture, queries, shards, token_files
 from drawline.llm.order_minhash import fingerprint, likeness, spliced
 from tests.llm.made import odd_texts, sha, table, words
 
@@ -113,6 +114,22 @@ def test_token_files_round_trip(spark, testdata):
         start += len(ids)
 
 
+def test_added_tokens_in_texts():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    end = "<|endoftext|>"
+    texts = [f"end {end} more", end, end * 2, f"a  {end}  b\n{end}\n", "cut <|endof", "text|> here", f"é{end}é", "", f"x{end}", f"{end}'s it", "plain words"]
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    assert 50256 in tokenizer.encode(texts[0], add_special_tokens=False).ids
+    own = token_files.Encoder(path)
+    for whole in (False, True):
+        own.whole = whole
+        found = [(ids.tolist(), counts.tolist()) for ids, counts in own.encode(pa.array(texts))]
+        expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert sum((f[0] for f in found), []) == sum(expected, [])
+        assert sum((f[1] for f in found), []) == [len(ids) for ids in expected]
+
+
 def test_languages_of_held_out_documents(spark, testdata):
     root = f"{testdata}/sf0.01"
     docs = documents(spark, root)
