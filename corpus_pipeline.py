@@ -13,8 +13,8 @@ from drawline.session import cut_lineage
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without any letter go."""
-    found = language.identify(docs, language.fit(docs))
+    """Documents in a language; those without any letter go, and those that the network takes for jumbled text."""
+    found = language.identify(docs, language.fit(docs, jumbled=True))
     return found.where(found["lang_pred"] != language.UNKNOWN).select(docs.columns)
 
 

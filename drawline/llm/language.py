@@ -7,6 +7,7 @@ labelled documents. Texts are read whole, in chunks of 128 bytes that are comput
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ SAMPLE_DOCS = 200  # labelled documents per language that the network is fitted
 SAMPLE_CHARS = 1024  # characters of each, from a place that its hash gives
 EPOCHS = 12
 UNKNOWN = "und"
+JUMBLED = "~jumbled"  # the network's class for text in no language
+FLOOR = 0.01  # probability of all languages together below which a text is in none
 
 
 @dataclass
@@ -163,11 +166,18 @@ def document_chances(net: Network, column: pa.Array) -> np.ndarray:
     return sums / np.maximum(np.bincount(text, length, len(column)), 1)[:, None]
 
 
-def fit(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> Network | None:
+def jumbled_copies(texts: list[str], seed: int = 17) -> list[str]:
+    """Text in no language: of every four texts, one with its characters in random order and one of random characters."""
+    rng, characters = np.random.default_rng(seed), list(string.ascii_letters + string.digits)
+    return ["".join(rng.choice(characters, len(t)) if i % 2 else rng.permutation(list(t))) for i, t in enumerate(texts[::2])]
+
+
+def fit(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS, jumbled: bool = False) -> Network | None:
     """A network fitted to a bounded sample of ``labelled`` (text, lang); None if there is nothing to learn from.
 
     At most ``docs_per_language`` documents of each language, chosen by a hash of their text, come to the driver, each
-    as an excerpt of at most ``chars`` characters. Rows without a language or without letters teach nothing.
+    as an excerpt of at most ``chars`` characters. Rows without a language or without letters teach nothing. With
+    ``jumbled``, the network also learns to tell text in no language.
     """
     order = F.xxhash64("text")
     place = (1 + F.pmod(order, F.greatest(F.length("text") - chars, F.lit(1)))).cast("int")
@@ -175,7 +185,9 @@ def fit(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int =
     excerpts = known.select("lang", order.alias("order"), F.substring("text", place, F.lit(chars)).alias("text"))
     ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
     rows = sorted((r["lang"], r["order"], r["text"]) for r in ranked.where(F.col("rank") <= docs_per_language).collect())
-    return train([r[2] for r in rows], [r[0] for r in rows]) if rows else None
+    texts, labels = [r[2] for r in rows], [r[0] for r in rows]
+    mess = jumbled_copies(texts) if jumbled else []
+    return train(texts + mess, labels + [JUMBLED] * len(mess)) if rows else None
 
 
 def has_letter(text: Column) -> Column:
@@ -186,7 +198,8 @@ def identify(docs: DataFrame, net: Network | None) -> DataFrame:
     """``docs`` with lang_pred and score, read from text alone; all other columns are kept as they are.
 
     score is the mean probability of the predicted language over all bytes. A text that is null, empty or without
-    letters, or any text if there is no network, is ``und`` with score 0. Columns named lang_pred or score are
+    letters, or any text if there is no network, is ``und`` with score 0. So is a text that a network which knows
+    jumbled text gives less than ``FLOOR`` for all languages together. Columns named lang_pred or score are
     replaced. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(net)
@@ -199,6 +212,9 @@ def identify(docs: DataFrame, net: Network | None) -> DataFrame:
                 names, scores = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
             else:
                 chances = document_chances(own, text)
+                if JUMBLED in own.languages:
+                    chances[:, own.languages.index(JUMBLED)] = 0
+                    known = known & (chances.sum(1) >= FLOOR)
                 names = np.where(known, np.array(own.languages, object)[chances.argmax(1)], UNKNOWN)
                 scores = np.where(known, np.minimum(chances.max(1), 1.0), 0.0)
             yield pa.RecordBatch.from_arrays([batch.column("_doc"), pa.array(names, pa.string()), pa.array(scores)], ["_doc", "lang_pred", "score"])

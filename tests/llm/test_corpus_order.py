@@ -1,12 +1,14 @@
 """Shards, mixtures, fingerprints, token files and languages."""
 
 import os
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from drawline.llm import language, mixture, queries, shards, token_files
 from drawline.llm.order_minhash import fingerprint, likeness, spliced
@@ -150,3 +152,17 @@ def test_language_of_odd_texts(spark):
     assert all((found[i] == "und") == (not any(c.isalpha() for c in t or "")) for i, t in enumerate(odd_texts()))
     assert language.fit(docs.where("lang is null")) is None
     assert {r["lang_pred"] for r in language.identify(docs, None).collect()} == {"und"}
+
+
+def test_jumbled_text_is_in_no_language(spark, testdata):
+    """The junk is made up for the test: random letters, and random letters and digits."""
+    docs = queries.documents(spark, f"{testdata}/sf0.01")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == queries.HOLD_OUT
+    net = language.fit(docs.where(~held_out), jumbled=True)
+    clean = docs.where(held_out & language.has_letter(F.col("text")))
+    short = clean.withColumn("text", F.substring_index("text", " ", 3)).where(language.has_letter(F.col("text")))
+    for kept in (clean, short):
+        assert language.identify(kept, net).where("lang_pred = 'und'").count() == 0
+    rng = random.Random(4)
+    junk = ["".join(rng.choices(letters, k=300)) for letters in ("abcdefghijklmnopqrstuvwxyz    ", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123") for _ in range(50)]
+    assert language.identify(table(spark, junk), net).where("lang_pred = 'und'").count() > 70
