@@ -21,7 +21,7 @@ from drawline.llm.words import text_bytes
 HIDDEN = 8
 CHUNK = 128
 SIDE_BY_SIDE = 1024  # chunks computed at once
-SAMPLE_DOCS = 200  # labelled documents per language that the network is fitted on, at most
+SAMPLE_DOCS = 200  # different labelled texts per language that the network is fitted on, at most
 SAMPLE_CHARS = 1024  # characters of each, from a place that its hash gives
 EPOCHS = 12
 UNKNOWN = "und"
@@ -172,19 +172,26 @@ def jumbled_copies(texts: list[str], seed: int = 17) -> list[str]:
     return ["".join(rng.choice(characters, len(t)) if i % 2 else rng.permutation(list(t))) for i, t in enumerate(texts[::2])]
 
 
+def excerpts(labelled: DataFrame, docs_per_language: int, chars: int) -> DataFrame:
+    """Excerpts (lang, order, text) of different texts, the first ``docs_per_language`` of each language by their hash."""
+    order = F.xxhash64("text")
+    place = (1 + F.pmod(order, F.greatest(F.length("text") - chars, F.lit(1)))).cast("int")
+    known = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
+    hashes = known.select("lang", order.alias("order")).distinct()
+    ranked = hashes.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
+    chosen = ranked.where(F.col("rank") <= docs_per_language).select("lang", "order")
+    texts = known.select("lang", order.alias("order"), F.substring("text", place, F.lit(chars)).alias("text"))
+    return texts.join(F.broadcast(chosen), ["lang", "order"], "left_semi").distinct()
+
+
 def fit(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS, jumbled: bool = False) -> Network | None:
     """A network fitted to a bounded sample of ``labelled`` (text, lang); None if there is nothing to learn from.
 
-    At most ``docs_per_language`` documents of each language, chosen by a hash of their text, come to the driver, each
+    At most ``docs_per_language`` different texts of each language, chosen by their hash, come to the driver, each
     as an excerpt of at most ``chars`` characters. Rows without a language or without letters teach nothing. With
     ``jumbled``, the network also learns to tell text in no language.
     """
-    order = F.xxhash64("text")
-    place = (1 + F.pmod(order, F.greatest(F.length("text") - chars, F.lit(1)))).cast("int")
-    known = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    excerpts = known.select("lang", order.alias("order"), F.substring("text", place, F.lit(chars)).alias("text"))
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
-    rows = sorted((r["lang"], r["order"], r["text"]) for r in ranked.where(F.col("rank") <= docs_per_language).collect())
+    rows = sorted((r["lang"], r["order"], r["text"]) for r in excerpts(labelled, docs_per_language, chars).collect())
     texts, labels = [r[2] for r in rows], [r[0] for r in rows]
     mess = jumbled_copies(texts) if jumbled else []
     return train(texts + mess, labels + [JUMBLED] * len(mess)) if rows else None

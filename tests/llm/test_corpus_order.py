@@ -166,3 +166,9 @@ def test_jumbled_text_is_in_no_language(spark, testdata):
     rng = random.Random(4)
     junk = ["".join(rng.choices(letters, k=300)) for letters in ("abcdefghijklmnopqrstuvwxyz    ", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123") for _ in range(50)]
     assert language.identify(table(spark, junk), net).where("lang_pred = 'und'").count() > 70
+
+
+def test_language_sample_holds_different_texts(spark):
+    texts = [f"text number {i}" for i in range(6)]
+    sample = language.excerpts(table(spark, [t for t in texts for _ in range(40)]), 6, 100)
+    assert sorted(r["text"] for r in sample.collect()) == texts
