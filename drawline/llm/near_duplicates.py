@@ -14,7 +14,8 @@ one. Sets are compared only within classes of about equal size, which fix k.
    elements. Every element that only one of two sets has changes one bit, so the sets differ in as many elements at
    least as their sketches do in bits.
 
-Similarities are computed on whole sets, so no link between different texts is lost and none is invented.
+Similarities are computed on whole sets, so the groups are those that all links would give. The links themselves are not
+listed: pairs that are in one group already are never compared.
 """
 
 from __future__ import annotations
