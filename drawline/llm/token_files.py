@@ -149,8 +149,9 @@ def encoder(path: str) -> Encoder:
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 0) -> DataFrame:
     """Write the ids of ``docs`` (doc_id, text) to ``folder``, each document with ``end`` after its last id.
 
-    Returns a row (part, file, docs, ids, base) per part. Rows without a doc_id come first; a null text has no ids but
-    the end. Files get new names in each attempt of a task, and only those of the attempts that count are listed.
+    Returns a row (part, file, width, docs, ids, base) per part; width is the number of bytes of an id. Rows without a
+    doc_id come first; a null text has no ids but the end. An empty table has no parts. Files get new names in each
+    attempt of a task, and only those of the attempts that count are listed.
     """
     tie = F.xxhash64("text")
     ordered = docs.select("doc_id", "text").repartitionByRange(F.col("doc_id"), tie).sortWithinPartitions("doc_id", tie)
@@ -175,9 +176,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 0) ->
         if sizes:
             for file in (table, ids, offsets, listed):
                 file.close()
-            yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "docs": [sizes], "ids": [written]})
+            kind = pa.array([own.kind.itemsize], pa.int32())
+            yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "width": kind, "docs": [sizes], "ids": [written]})
 
-    parts = cut_lineage(ordered.mapInArrow(work, "part bigint, file string, docs bigint, ids bigint"), docs.sparkSession, "parts")
+    schema = "part bigint, file string, width int, docs bigint, ids bigint"
+    parts = cut_lineage(ordered.mapInArrow(work, schema), docs.sparkSession, "parts")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return parts.withColumn("base", F.coalesce(F.sum("ids").over(before), F.lit(0)))
 
@@ -190,17 +193,16 @@ def _mapped(store: fs.FileSystem, path: str) -> pa.Buffer:
         return file.read_buffer()
 
 
-def read_tokens(parts: DataFrame, folder: str, doc_id: str = "bigint", width: int = 2) -> DataFrame:
+def read_tokens(parts: DataFrame, folder: str, doc_id: str = "bigint") -> DataFrame:
     """One row (doc_id, start, n_tokens, ids_crc32) per document of the listed parts, read from their files.
 
     start counts the ids of all documents before. ids_crc32 is taken over the ids as 32-bit little-endian integers.
-    ``width`` is the number of bytes of an id in the files.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for file, base in zip(batch.column("file").to_pylist(), batch.column("base").to_pylist()):
+            for file, width, base in zip(*(batch.column(c).to_pylist() for c in ("file", "width", "base"))):
                 ids = np.frombuffer(_mapped(store, f"{root}/{file}.ids"), f"<u{width}")
                 offsets = np.frombuffer(_mapped(store, f"{root}/{file}.offsets"), "<i8")
                 at = 0
@@ -216,4 +218,4 @@ def read_tokens(parts: DataFrame, folder: str, doc_id: str = "bigint", width: in
                         at += len(docs)
 
     schema = f"doc_id {doc_id}, start bigint, n_tokens bigint, ids_crc32 bigint"
-    return parts.select("file", "base").repartition(max(1, parts.count())).mapInArrow(work, schema)
+    return parts.select("file", "width", "base").repartition(max(1, parts.count())).mapInArrow(work, schema)

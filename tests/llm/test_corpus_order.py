@@ -1,5 +1,6 @@
 """Shards, mixtures, fingerprints, token files and languages."""
 
+import json
 import os
 import random
 import struct
@@ -116,6 +117,26 @@ def test_token_files_round_trip(spark, testdata):
         start += len(ids)
 
 
+def test_token_files_of_a_large_vocabulary(spark, tmp_path):
+    """Ids above 65,535, from a tokenizer file whose ids all begin at 20,000."""
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        made = json.load(file)
+    made["model"]["vocab"] = {token: i + 20_000 for token, i in made["model"]["vocab"].items()}
+    made["added_tokens"] = [t | {"id": t["id"] + 20_000} for t in made["added_tokens"]]
+    # The numbers before are taken by entries that no text has.
+    made["model"]["vocab"] |= {f"unused {i}": i for i in range(20_000)}
+    path = tmp_path / "large.json"
+    path.write_text(json.dumps(made))
+    tokenizer = tokenizers.Tokenizer.from_file(str(path))
+    texts, folder = [*odd_texts(), "uncharacteristically bureaucratic Schadenfreude"], f"file://{tmp_path}/tokens"
+    expected = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+    assert max(map(max, expected)) > 65_535
+    parts = token_files.write_tokens(table(spark, texts), folder, str(path))
+    found = {r["doc_id"]: r["ids_crc32"] for r in token_files.read_tokens(parts, folder).collect()}
+    assert found == {i: zlib.crc32(struct.pack(f"<{len(x)}I", *x)) for i, x in enumerate(expected)}
+
+
 def test_added_tokens_in_texts():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
