@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawline.llm import (
+    centroids,
     decontamination,
     language,
     line_dedup,
     mixture,
     near_duplicates,
     order_minhash,
+    packing,
     personal_data,
     secret_scan,
     shards,
     token_files,
+    whitening,
 )
+from drawline.llm.vectors import finite, in_steps
 from drawline.session import scratch_path
 
 HOLD_OUT = 2  # documents whose crc32(doc_id) leaves this remainder by 4 teach the language network nothing
@@ -95,14 +99,17 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
 
+def _tokenizer(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def token_ids(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's place and checksum in binary token files, written and read back.
 
     ``tokenizer`` is the path of a tokenizer file, by default byte_bpe_50k.json in the folder TOKENIZER_DIR.
     """
     folder = scratch_path(spark, "tokens")
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_files.read_tokens(token_files.write_tokens(documents(spark, sf_dir), folder, path, end=0), folder)
+    return token_files.read_tokens(token_files.write_tokens(documents(spark, sf_dir), folder, _tokenizer(tokenizer), end=0), folder)
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,3 +126,39 @@ def personal_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     joined = secret_scan.joined_spans
     known = F.filter("found", lambda s: s["kind"].isin(base))
     return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sixteen whitened coordinates of each embedding, with how well they are whitened and what they explain."""
+    whole = F.when(finite("embedding"), in_steps("embedding", steps=64, shift=1_000_000))
+    table = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", whole.alias("steps"))
+    found = whitening.whiten(table, "steps", components=16)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("_i", "_c")
+    return found.select("row.vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id",
+        (F.col("_i") + 1).alias("component"),
+        "n",
+        "deviation",
+        "_c.whitened",
+        "_c.explained",
+        "identity_error",
+    )
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each embedding of 64 dimensions after three rounds from sixteen centroids."""
+    dims = 64
+    usable = F.coalesce((F.size("embedding") == dims) & finite("embedding"), F.lit(False))
+    # With numbers up to 2**27, four times a squared distance over 64 dimensions fits 64 bits.
+    steps = F.when(usable, in_steps("embedding", steps=64, most=1 << 27))
+    table = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", steps.alias("steps"))
+    found = centroids.cluster(table, "steps", "vec_id", k=16, rounds=3, seed=1)
+    numbers = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", F.sha2(numbers, 256).alias("centroid_sha256")
+    )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of each document's token ids in sequences of 2,048; ``tokenizer`` as in ``token_ids``."""
+    return packing.pack_documents(documents(spark, sf_dir), _tokenizer(tokenizer), capacity=2048)

@@ -19,11 +19,15 @@ class Scratch:
         # Executors drop the shuffle files of earlier steps once the driver has collected their plans, which may else
         # take long.
         self.spark._jvm.System.gc()
-        folder = scratch_path(self.spark, name)
+        folder = self.folder(name)
         df.write.mode("errorifexists").parquet(folder)
-        self._folders[name] = folder
         return self.spark.read.parquet(folder)
 
+    def folder(self, name: str) -> str:
+        """The path of a new folder for files that an operator's tasks write themselves."""
+        self._folders[name] = scratch_path(self.spark, name)
+        return self._folders[name]
+
     def remove(self, *names: str) -> None:
         """Delete the tables with these names, or all that are left."""
         jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
