@@ -5,7 +5,8 @@ A link goes from an activity with ``cancels_activity_id`` to that activity when
 
 * Roots and depths use pointer jumping: every round replaces each activity's pointer by its pointer's pointer, so
   a chain of length d resolves in about log2(d) joins. Activities still unresolved after enough rounds to cover
-  every possible path lie on, or lead into, a cycle and are left out.
+  every possible path lie on a cycle or lead into one. By then their pointers have reached the cycles and cover them,
+  which tells the two apart: those on a cycle are left out, the others have no root.
 * "In effect" is evaluated from the leaves up: an activity is in effect iff none of the activities that link to it
   is in effect. Each round resolves the activities whose cancellers are all resolved (or one of which is in effect).
 
@@ -34,7 +35,10 @@ def chain_links(activities: DataFrame) -> DataFrame:
 
 
 def cancellation_chains(activities: DataFrame) -> DataFrame:
-    """Per activity with a link or linked to: its root, the number of links to it, and whether it is in effect."""
+    """Per activity with a link or linked to: its root, the number of links to it, and whether it is in effect.
+
+    Root and depth are null if the links lead into a cycle. Activities on a cycle are left out.
+    """
     spark = activities.sparkSession
     links = cut_lineage(chain_links(activities), spark, "chain-links")
     nodes = links.select("activity_id").union(links.select(F.col("parent_id").alias("activity_id"))).distinct()
@@ -58,6 +62,8 @@ def cancellation_chains(activities: DataFrame) -> DataFrame:
         if pending.isEmpty():
             break
 
+    lost = pending.join(pending.select(F.col("ptr").alias("activity_id")).distinct(), "activity_id", "left_anti")
+    resolved = resolved.unionByName(lost.select("activity_id", F.lit(None).alias("root"), F.lit(None).alias("depth")))
     return resolved.join(in_effect(resolved.select("activity_id"), links), "activity_id", "inner").select(
         "activity_id", F.col("root").alias("root_activity_id"), F.col("depth").cast("int").alias("depth"), "in_effect"
     )

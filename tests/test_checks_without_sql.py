@@ -127,13 +127,14 @@ def brute_chains(acts):
     members = set(parent) | set(parent.values())
     out = {}
     for a in members:
-        seen, x, depth = set(), a, 0
-        while x in parent and x not in seen:
-            seen.add(x)
-            x, depth = parent[x], depth + 1
-        if x in parent:
-            continue
-        out[a] = [x, depth]
+        path, x = [], a
+        while x in parent and x not in path:
+            path.append(x)
+            x = parent[x]
+        if x not in parent:
+            out[a] = [x, len(path)]
+        elif x != a:
+            out[a] = [None, None]
     children = {}
     for c, p in parent.items():
         children.setdefault(p, []).append(c)
@@ -153,4 +154,5 @@ def test_cancellation_chains_match_brute_force(spark):
     df = spark.createDataFrame(rows, SCHEMAS["activities"])
     got = {r["activity_id"]: (r["root_activity_id"], r["depth"], r["in_effect"]) for r in chains.cancellation_chains(df).collect()}
     assert got == brute_chains(acts)
+    assert got[22] == (None, None, True)
     assert got[1] == (1, 0, True) and got[2] == (1, 1, False) and got[10] == (10, 0, False)
