@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawline.operators import (
+    allocation,
     balances,
     chains,
     draws,
@@ -153,6 +154,11 @@ def cancellation_chains(spark: SparkSession, root: str) -> DataFrame:
     return chains.cancellation_chains(_tables(spark, root).activities)
 
 
+def payment_draw_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment broken down by the draws that it repays, the oldest draw first."""
+    return allocation.payment_draw_allocation(_tables(spark, root))
+
+
 def backdated_postings(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return reports.backdated_postings(t.activities, t.activity_types)

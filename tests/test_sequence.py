@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from drawline.operators.sequence import number_within_key, pair_with_next
+from drawline.operators.sequence import number_within_key, pair_with_next, running_totals
 
 
 def test_numbering_matches_window_with_a_hot_key(spark):
@@ -20,6 +20,18 @@ def test_numbering_matches_window_with_a_hot_key(spark):
     assert sorted(map(tuple, got.select("k", "id", "n").collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_running_totals_match_window_with_a_hot_key(spark):
+    rng = random.Random(8)
+    # Made-up amounts: key 0 holds about two thirds of them.
+    rows = [(0 if rng.random() < 0.66 else rng.randint(1, 40), i, rng.randint(-50, 90), i % 2) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k long, id long, a long, b long")
+    so_far = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumns({c: F.sum(c).over(so_far) for c in "ab"})
+    got = running_totals(df, "k", ["id"], ["a", "b"], partitions=7)
+    assert got.columns == df.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_hot_key_is_split_across_partitions(spark):
     df = spark.createDataFrame([(0, i) for i in range(3000)] + [(1, 5)], "k long, id long")
     ranged = df.repartitionByRange(6, "k", "id").withColumn("p", F.spark_partition_id())
