@@ -9,11 +9,8 @@ Month m's cutoff is always the first funding date plus m calendar months, clampe
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from drawline.functions.columns import month_offset, month_start, normalized_frequency, observed_as_of
 from drawline.operators.balances import N_MONTHS, principal_by_month
@@ -161,39 +158,3 @@ def default_rate_by_frequency(survival: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("loans"), F.count("default_date").alias("defaulted"))
         .withColumn("default_rate", F.col("defaulted") / F.col("loans"))
     )
-
-
-def survival_regression_fit(survival: DataFrame, as_of: str | None) -> DataFrame:
-    """Fit an accelerated failure time (Weibull) regression of days to first default, censored at as_of.
-
-    Time starts one month after first funding, for loans that are observed and not in default then, and the covariates
-    are what is known by that day: repayment frequency (weekly and biweekly against monthly), the number of draws
-    funded so far among the first six, and principal (in thousands). What happens later can't leak into them. Returns
-    one row per term with its coefficient, plus the intercept and the log scale; the fit runs as distributed Spark ML.
-    """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import AFTSurvivalRegression
-
-    event = F.col("default_date").isNotNull() & (F.col("default_date") < _as_of(as_of))
-    start = F.add_months("funding1", 1)
-    freq = normalized_frequency(F.col("repayment_frequency"))
-    draws = sum(F.coalesce((F.col(f"funding{k}") < start).cast("double"), F.lit(0.0)) for k in range(1, N_DRAWS + 1))
-    data = (
-        survival.where(F.col("funding1").isNotNull())
-        .select(
-            F.datediff(F.when(event, F.col("default_date")).otherwise(_as_of(as_of)), start).cast("double").alias("label"),
-            event.cast("double").alias("censor"),
-            F.coalesce(freq == "weekly", F.lit(False)).cast("double").alias("weekly"),
-            F.coalesce(freq == "biweekly", F.lit(False)).cast("double").alias("biweekly"),
-            draws.alias("draws_first_six"),
-            (F.coalesce(F.col("principal_after_1").cast("double"), F.lit(0.0)) / 1000.0).alias("principal_1_k"),
-        )
-        .where(F.col("label") > 0)
-    )
-    terms = ["weekly", "biweekly", "draws_first_six", "principal_1_k"]
-    features = VectorAssembler(inputCols=terms, outputCol="features").transform(data)
-    model = AFTSurvivalRegression(labelCol="label", censorCol="censor", featuresCol="features").fit(features)
-    rows = [(name, float(c)) for name, c in zip(terms, model.coefficients.toArray())]
-    rows += [("intercept", float(model.intercept)), ("log_scale", float(math.log(model.scale)))]
-    schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType())])
-    return survival.sparkSession.createDataFrame(rows, schema)

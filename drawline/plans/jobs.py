@@ -18,6 +18,7 @@ from drawline.operators import (
     allocation,
     balances,
     chains,
+    default_model,
     draws,
     installments,
     ledger,
@@ -331,8 +332,26 @@ def default_rate_by_frequency(spark: SparkSession, root: str, as_of: str = REPOR
     return survival.default_rate_by_frequency(_survival(spark, root, as_of))
 
 
+def _model_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """The survival table with one month of principal, written because fitting reads it many times."""
+    # Each use has a reporting date of its own, so principal is wanted whatever its day.
+    report = LendingReport(_tables(spark, root), as_of="9999-12-31", n_months=1)
+    return cut_lineage(report.survival, spark, "model-inputs")
+
+
 def survival_regression_fit(spark: SparkSession, root: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return survival.survival_regression_fit(_survival(spark, root, as_of), as_of)
+    """The terms of the default model fitted to what was known by ``as_of``."""
+    return default_model.survival_regression_fit(_model_inputs(spark, root), as_of)
+
+
+def default_probability_next_year(spark: SparkSession, root: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """Every line without a default by ``as_of``, with its chance to default within the next year."""
+    return default_model.default_probability_next_year(_model_inputs(spark, root), as_of)
+
+
+def default_model_backtest(spark: SparkSession, root: str, dates: tuple[str, ...] = ("2023-01-01", "2024-01-01")) -> DataFrame:
+    """Defaults that the model expected in the year after each date, against those that came."""
+    return default_model.default_model_backtest(_model_inputs(spark, root), list(dates))
 
 
 def approx_utilization_quantiles(spark: SparkSession, root: str) -> DataFrame:

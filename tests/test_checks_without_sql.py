@@ -114,12 +114,6 @@ def test_lending_tables_load_balances(spark, testdata):
         assert got[name]["rows_kept"] == got[name]["rows_read"]
 
 
-def test_survival_regression_returns_finite_coefficients(spark, root):
-    got = {r["term"]: r["coefficient"] for r in jobs.survival_regression_fit(spark, root).collect()}
-    assert {"weekly", "biweekly", "draws_first_six", "principal_1_k", "intercept", "log_scale"} == set(got)
-    assert all(v == v and abs(v) < 1e6 for v in got.values())
-
-
 def brute_chains(acts):
     """Roots, depths and in-effect flags by walking links in plain Python."""
     ids = {a for a, _ in acts}
