@@ -28,7 +28,7 @@ def month_grid(spark, start: str = GRID_START, end: str = GRID_END) -> DataFrame
     return spark.range(1).select(F.explode(seq).alias("month_start"))
 
 
-def _grid_bucket(day: Column, start: str, end: str) -> Column:
+def grid_bucket(day: Column, start: str, end: str) -> Column:
     """The first grid month start that counts a booking on ``day``, clamped to the grid start."""
     return F.greatest(next_month_start(day), F.lit(start).cast("date"))
 
@@ -237,7 +237,7 @@ def approx_active_borrowers_by_month(t: LendingTables) -> DataFrame:
     )
 
 
-def _accumulate_on_grid(events: DataFrame, value_cols: list[str], start: str, end: str, keys: list[str] | None = None):
+def accumulate_on_grid(events: DataFrame, value_cols: list[str], start: str, end: str, keys: list[str] | None = None):
     """Per grid month start (and key), the running total of each value column over events at or before it."""
     keys = keys or []
     spark = events.sparkSession
@@ -271,7 +271,7 @@ def portfolio_principal_by_month(daily: DataFrame, start: str = GRID_START, end:
     """Total principal and the number of loans with non-zero principal before each month start."""
     dated = daily.where(F.col("accounting_date").isNotNull())
     # Per loan: balance after each month with bookings, valid from the next month start until the next change.
-    changes = dated.groupBy("loan_id", _grid_bucket(F.col("accounting_date"), start, end).alias("month_start")).agg(
+    changes = dated.groupBy("loan_id", grid_bucket(F.col("accounting_date"), start, end).alias("month_start")).agg(
         F.sum("delta").alias("_d")
     )
     per_loan = Window.partitionBy("loan_id").orderBy("month_start")
@@ -285,7 +285,7 @@ def portfolio_principal_by_month(daily: DataFrame, start: str = GRID_START, end:
     begins = F.struct("month_start", F.col("_d").cast(TOTAL).alias("total"), counts.alias("nonzero"))
     ends = F.struct(F.col("_until").alias("month_start"), F.lit(None).cast(TOTAL).alias("total"), (-counts).alias("nonzero"))
     events = states.select(F.inline(F.array(begins, ends))).where(F.col("month_start") <= F.lit(end).cast("date"))
-    acc = _accumulate_on_grid(events, ["total", "nonzero"], start, end)
+    acc = accumulate_on_grid(events, ["total", "nonzero"], start, end)
     return acc.select(
         "month_start",
         F.col("total").cast(TOTAL).alias("total_principal"),
@@ -295,7 +295,7 @@ def portfolio_principal_by_month(daily: DataFrame, start: str = GRID_START, end:
 
 def product_principal_by_month(daily_all: DataFrame, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
     """Total principal before each month start per product (all products, NULL product its own group)."""
-    bucket = _grid_bucket(F.col("accounting_date"), start, end)
+    bucket = grid_bucket(F.col("accounting_date"), start, end)
     counts = F.col("accounting_date").isNotNull() & (bucket <= F.lit(end).cast("date"))
     # A movement that no month start counts adds nothing, but its product still gets its rows.
     events = daily_all.select(
@@ -303,7 +303,7 @@ def product_principal_by_month(daily_all: DataFrame, start: str = GRID_START, en
         F.when(counts, bucket).otherwise(F.lit(start).cast("date")).alias("month_start"),
         F.when(counts, F.col("delta")).otherwise(F.lit(0)).cast(TOTAL).alias("total"),
     )
-    acc = _accumulate_on_grid(events, ["total"], start, end, keys=["product_id"])
+    acc = accumulate_on_grid(events, ["total"], start, end, keys=["product_id"])
     return acc.select("product_id", "month_start", F.col("total").cast(TOTAL).alias("total_principal"))
 
 
@@ -318,9 +318,9 @@ def credit_line_usage_by_month(
     lines = wide.where((F.col("original_credit_limit") > 0) & F.col("funding1").isNotNull()).select(
         "loan_id",
         F.col("original_credit_limit").cast(TOTAL).alias("_limit"),
-        _grid_bucket(F.col("funding1"), start, end).alias("_enter"),
+        grid_bucket(F.col("funding1"), start, end).alias("_enter"),
     )
-    counted = F.greatest(_grid_bucket(F.col("accounting_date"), start, end), F.col("_enter"))
+    counted = F.greatest(grid_bucket(F.col("accounting_date"), start, end), F.col("_enter"))
     monthly = (
         daily.join(lines, "loan_id", "inner")
         .groupBy("loan_id", "_limit", "_enter", F.when(F.col("accounting_date").isNotNull(), counted).alias("_month"))
@@ -333,7 +333,7 @@ def credit_line_usage_by_month(
     delta = F.struct(F.col("_month").alias("month_start"), F.lit(0).alias("lines"), none.alias("total_limit"), F.col("_d").alias("principal"))
     line = F.struct(F.col("_line").alias("month_start"), F.lit(1).alias("lines"), F.col("_limit").alias("total_limit"), none.alias("principal"))
     events = rows.select(F.inline(F.array(delta, line))).where(F.col("month_start") <= F.lit(end).cast("date"))
-    acc = _accumulate_on_grid(events, ["lines", "principal", "total_limit"], start, end)
+    acc = accumulate_on_grid(events, ["lines", "principal", "total_limit"], start, end)
     return acc.select(
         "month_start",
         F.col("lines").cast("long").alias("lines"),

@@ -9,6 +9,7 @@ read the tables that an earlier run staged in that folder instead of building th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,15 @@ from pyspark.sql import functions as F
 from drawline.operators import (
     allocation,
     balances,
+    cash_flows,
     chains,
     default_model,
     draws,
+    forecast,
     installments,
     ledger,
+    losses,
+    movements,
     quality,
     reports,
     survival,
@@ -33,6 +38,8 @@ from drawline.sources.tables import LENDING_TABLES, LendingTables, inline_table,
 
 # The day used by the point-in-time principal job unless another is given.
 POINT_IN_TIME = "2023-07-01"
+YEARLY_RATE = 0.10  # at which cash flows are discounted
+BACKFILL_DATES = tuple(f"{year}-01-01" for year in range(2020, 2026))
 
 
 def _tables(spark: SparkSession, root: str) -> LendingTables:
@@ -354,6 +361,17 @@ def default_model_backtest(spark: SparkSession, root: str, dates: tuple[str, ...
     return default_model.default_model_backtest(_model_inputs(spark, root), list(dates))
 
 
+def survival_backfill(
+    spark: SparkSession, root: str, dates: Sequence[str] = BACKFILL_DATES, out: str | None = None, staged: str | None = None
+) -> DataFrame:
+    """The survival inputs as they stood on each date, from one staging, written as a table.
+
+    With ``staged``, the tables of an earlier run serve all dates, and the raw ledger is not read.
+    """
+    with run_folder(spark, "survival-backfill", out) as folder:
+        return stage_table(_report(spark, root, folder, staged).survival_backfill(dates), "survival_backfill", folder)
+
+
 def approx_utilization_quantiles(spark: SparkSession, root: str) -> DataFrame:
     util = LendingReport(_tables(spark, root)).draw_utilization()
     cells = F.explode(F.array(*[F.col(f"draw{k}_perc_of_cl_left") for k in range(1, draws.N_DRAWS + 1)]))
@@ -361,6 +379,61 @@ def approx_utilization_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return draws.approx_quantiles(values, "utilization", "utilization")
 
 
+# Cash flows, losses and forecasts ------------------------------------------------------------------------------
+
+
+def average_daily_principal_by_month(spark: SparkSession, root: str, as_of: str = REPORT_DATE) -> DataFrame:
+    return movements.average_daily_principal_by_month(_tables(spark, root), as_of)
+
+
+def loan_statements_by_month(spark: SparkSession, root: str, as_of: str = REPORT_DATE, out: str | None = None) -> DataFrame:
+    """The monthly statement of every credit line, written as a table."""
+    with run_folder(spark, "loan-statements", out) as folder:
+        return stage_table(movements.loan_statements_by_month(_tables(spark, root), as_of), "loan_statements", folder)
+
+
+def loan_npv(spark: SparkSession, root: str, rate: float = YEARLY_RATE, as_of: str = REPORT_DATE) -> DataFrame:
+    return cash_flows.loan_npv(cash_flows.daily_cash_flows(_tables(spark, root), as_of), rate, as_of)
+
+
+def new_line_npv(spark: SparkSession, root: str, rate: float = YEARLY_RATE, as_of: str = REPORT_DATE) -> DataFrame:
+    t = _tables(spark, root)
+    daily = cut_lineage(cash_flows.daily_cash_flows(t, as_of), spark, "daily-cash-flows")
+    return cash_flows.new_line_npv(daily, t.terms, rate, as_of)
+
+
+def delinquency_aging_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return losses.delinquency_aging_by_month(ledger.daily_principal_deltas(t), t.schedule)
+
+
+def loss_given_default(spark: SparkSession, root: str, as_of: str = REPORT_DATE) -> DataFrame:
+    t = _tables(spark, root)
+    repaid = -movements.delta_of(*movements.REPAYMENTS)
+    daily = movements.loan_movements(t, as_of, delta=movements.delta(), repaid=repaid)
+    return losses.loss_given_default(daily, installments.first_default(t.installments), as_of)
+
+
+def expected_credit_loss(spark: SparkSession, root: str, as_of: str = REPORT_DATE, out: str | None = None) -> DataFrame:
+    """The provision for defaults expected within a year, per credit line that owes principal, written as a table."""
+    t = _tables(spark, root)
+    daily = cut_lineage(ledger.daily_principal_deltas(t), spark, "daily-principal")
+    provision = losses.expected_credit_loss(
+        balances.principal_before_day(daily, as_of),
+        reports.loan_snapshot_as_of(t, daily, as_of),
+        default_probability_next_year(spark, root, as_of),
+        loss_given_default(spark, root, as_of),
+    )
+    with run_folder(spark, "credit-loss", out) as folder:
+        return stage_table(provision, "expected_credit_loss", folder)
+
+
+def draw_funding_forecast(spark: SparkSession, root: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """Draws that each line is expected to make in the month that begins on ``as_of``, and the cash they need."""
+    t = _tables(spark, root)
+    return forecast.draw_funding_forecast(t, ledger.daily_principal_deltas(t), as_of)
+
+
 # Whole runs and quality ----------------------------------------------------------------------------------------
 
 

@@ -14,7 +14,7 @@ it staged are read instead of being built again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -187,3 +187,29 @@ class LendingReport:
     def survival(self) -> DataFrame:
         return survival.survival_table(self.wide, self.daily, self.outcomes, self.as_of, self.n_months, self.n_draws)
 
+    def survival_backfill(self, dates: Sequence[str]) -> DataFrame:
+        """The survival inputs as they stood on each date: one row per date and loan with a first draw before it.
+
+        Balances at all dates are conditional sums in one pass over the daily movement.
+        """
+        first = F.col("funding1")
+        cutoffs = {"_after_1": balances.anniversary(first, 1)} | {f"_at_{i}": F.lit(d).cast("date") for i, d in enumerate(dates)}
+        fundings = [f"funding{k}" for k in range(1, self.n_draws + 1)]
+        at = balances.principal_at_columns(self.daily, self.wide.select("loan_id", *fundings), cutoffs, carry=fundings)
+        stood = [F.struct(F.lit(d).cast("date").alias("as_of"), F.col(f"_at_{i}").alias("principal")) for i, d in enumerate(dates)]
+        rows = at.join(self.outcomes.select("loan_id", F.col("default_date").alias("_default")), "loan_id", "left")
+        rows = rows.select("*", F.inline(F.array(*stood))).where(first < F.col("as_of"))
+        drawn = [F.coalesce((F.col(f) < F.col("as_of")).cast("int"), F.lit(0)) for f in fundings]
+        default = F.when(F.col("_default") < F.col("as_of"), F.col("_default"))
+        months = F.least(survival.whole_months_between(first, F.date_sub("as_of", 1)), F.lit(self.n_months))
+        return rows.select(
+            "as_of",
+            "loan_id",
+            "funding1",
+            sum(drawn).cast("int").alias("draws"),
+            default.alias("default_date"),
+            F.datediff(F.coalesce(default, "as_of"), first).alias("days"),
+            months.cast("int").alias("months_observed"),
+            F.when(balances.anniversary(first, 1) < F.col("as_of"), F.col("_after_1")).alias("principal_after_1"),
+            "principal",
+        )
