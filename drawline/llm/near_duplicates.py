@@ -1,9 +1,11 @@
 """Groups of near-duplicate documents: an exact n-gram Jaccard join on partition-enumeration signatures.
 
 A document is the set of its distinct word shingles. Two sets with a Jaccard similarity of at least s differ in a
-bounded number k of elements. The domain of shingles is cut into more than k partitions, so the two sets must agree
-in at least one whole partition; the hash of a set's content in one partition is a signature, and similar sets share
-one. Sets are compared only within classes of about equal size, which fix k.
+bounded number k of elements. The domain of shingles is cut into partitions, and these are put into groups, so that the
+two sets differ in few partitions of at least one group. Every choice of its other partitions gives a signature: the
+hash of all that a set has in them. So similar sets share a signature, and it stands for a large part of a short text:
+texts made from one template rarely share one unless they are similar. Sets are compared only within classes of about
+equal size, which fix k.
 
 1. Every document gives its set's fingerprint and its signatures. Documents with equal sets are one node from here on.
 2. Signatures that only one node has are dropped.
@@ -20,8 +22,11 @@ listed: pairs that are in one group already are never compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +34,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawline.llm.components import connected_components
+from drawline.llm.rows import unwrapped, wrapped
 from drawline.llm.scratch import Scratch
 from drawline.llm.words import NOT_SPACE, mix, windows, word_hashes
 from drawline.session import cut_lineage
 
 BAND = 1.3  # ratio of the largest to the smallest set size of a class
+MOST_SIGNATURES = 20  # of a set in one class and partitioning, if it may differ in fewer elements than that
 LEVELS = 4  # independent partitionings for sets that leave too many partitions empty
 SKETCH_LONGS = 16
 _TINY = 1e-9
 
 
+@dataclass(frozen=True)
+class SizeClass:
+    """How the sets of some sizes are signed: those from ``low`` to ``high`` elements.
+
+    There are ``groups`` of partitions. A row of ``choices`` marks the partitions of a group that a signature covers.
+    ``spare`` signatures of a set may be without content.
+    """
+
+    low: int
+    high: int
+    groups: int
+    choices: np.ndarray
+    spare: int = 0
+
+
+@lru_cache(1024)
+def _scheme(differ: int) -> tuple[int, np.ndarray, int]:
+    """Groups, choices and spare signatures for sets that differ in up to ``differ`` elements.
+
+    Some group holds no more than its share of the differences, rounded down. Leaving out so many partitions, in every
+    way, leaves one choice in which the sets agree. Of the schemes with few enough signatures, the one whose signatures
+    cover the largest part of a set is taken.
+    """
+    best = (0.0, differ + 1, 1, 0)
+    for groups in range(1, differ + 1):
+        out = differ // groups
+        for parts in range(out + 1, MOST_SIGNATURES + 1):
+            if groups * math.comb(parts, out) <= MOST_SIGNATURES:
+                best = max(best, ((parts - out) / (groups * parts), groups, parts, out))
+    _, groups, parts, out = best
+    if not out:
+        # Each group is one partition. Some small ones will be empty, so there are more than needed.
+        spare = 1 + differ // 16
+        return groups + spare, np.ones((1, 1), np.uint64), spare
+    choices = np.ones((math.comb(parts, out), parts), np.uint64)
+    for row, left_out in zip(choices, combinations(range(parts), out)):
+        row[list(left_out)] = 0
+    return groups, choices, 0
+
+
 @lru_cache(16)
-def _classes(similarity: float, up_to: int) -> list[tuple[int, int, int, int]]:
-    """Size classes as (smallest size, largest size of a partner, partitions, partitions that may be empty).
+def _classes(similarity: float, up_to: int) -> list[SizeClass]:
+    """Size classes for sets of up to so many elements.
 
     A class holds the pairs whose smaller set has a size in its band. With a as the smaller size, such pairs differ
     in at most a * (1 - s) / s elements. A class in which only equal sets are similar needs no signatures.
@@ -51,8 +98,7 @@ def _classes(similarity: float, up_to: int) -> list[tuple[int, int, int, int]]:
         high = max(low, int(low * BAND))
         differ = int(high * (1 - similarity) / similarity + _TINY)
         if differ:
-            spare = 1 + differ // 16
-            out.append((low, int(high / similarity + _TINY), differ + 1 + spare, spare))
+            out.append(SizeClass(low, int(high / similarity + _TINY), *_scheme(differ)))
         low = high + 1
     return out
 
@@ -66,27 +112,29 @@ def _edges(partitions: int) -> np.ndarray:
 def signatures(shingles: np.ndarray, similarity: float) -> np.ndarray:
     """The signatures of one set, given as sorted distinct hashes.
 
-    A partition without elements says nothing, so it gives no signature; each class has spare partitions for that. A
-    set with more empty partitions than spare ones also gives signatures under another partitioning, and in the end
-    for its empty partitions as well.
+    A signature without content says nothing, so it is left out. A set with more such ones than its class can spare also
+    gives signatures under another partitioning, and in the end those without content as well. Sets that agree only where
+    both have nothing do so together, and so meet there.
     """
     n, out = len(shingles), []
-    for low, high, partitions, spare in _classes(similarity, 1 << max(n, 1).bit_length()):
-        if not low <= n <= high:
+    for own_class in _classes(similarity, 1 << max(n, 1).bit_length()):
+        if not own_class.low <= n <= own_class.high:
             continue
+        groups, parts = own_class.groups, own_class.choices.shape[1]
         for level in range(LEVELS):
             own = shingles if level == 0 else np.sort(mix(shingles ^ np.uint64(level)))
-            cuts = np.concatenate(([0], np.searchsorted(own, _edges(partitions)), [n]))
+            cuts = np.concatenate(([0], np.searchsorted(own, _edges(groups * parts)), [n]))
             sums = np.zeros(n + 1, np.uint64)
-            np.cumsum(mix(own + np.uint64(low * LEVELS + level)), out=sums[1:])
-            full = np.diff(cuts) > 0
-            content = np.diff(sums[cuts])
-            out.append(content[full])
-            if partitions - np.count_nonzero(full) <= spare:
+            np.cumsum(mix(own + np.uint64(own_class.low * LEVELS + level)), out=sums[1:])
+            content, sizes = np.diff(sums[cuts]), np.diff(cuts).astype(np.uint64)
+            if parts > 1:
+                content, sizes = ((x.reshape(groups, parts) @ own_class.choices.T).ravel() for x in (content, sizes))
+            out.append(content[sizes > 0])
+            if np.count_nonzero(sizes == 0) <= own_class.spare:
                 break
         else:
-            out.append(mix(np.flatnonzero(~full).astype(np.uint64) + np.uint64(low << 32)))
-    return mix(np.concatenate(out)) if out else np.zeros(0, np.uint64)
+            out.append(mix(np.flatnonzero(sizes == 0).astype(np.uint64) + np.uint64(own_class.low << 32)))
+    return mix(np.unique(np.concatenate(out))) if out else np.zeros(0, np.uint64)
 
 
 def _sets(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
@@ -246,6 +294,6 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     """
     found = near_duplicates(docs, shingle, similarity)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    first = found.groupBy(F.coalesce("node", "row").alias("group")).agg(F.min(order)["row"].alias("_row"))
-    kept = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(first.select("_row").distinct(), "_row", "left_semi")
-    return kept.dropDuplicates(["_row"]).select(docs.columns)
+    first = found.groupBy(F.coalesce("node", "row").alias("group")).agg(F.min(order)["row"].alias("row"))
+    kept = wrapped(docs).join(first.select("row").distinct(), "row", "left_semi")
+    return unwrapped(kept.dropDuplicates(["row"]), docs)

@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from drawline.llm.near_duplicates import keep_one_of_each, near_duplicates, signatures
+from drawline.llm.near_duplicates import _sets, keep_one_of_each, near_duplicates, signatures
 from tests.llm.made import odd_texts, table, words
 
 
@@ -53,6 +55,16 @@ def test_similar_sets_share_a_signature():
                 assert np.intersect1d(signatures(np.sort(a), 0.85), signatures(np.sort(b), 0.85)).size
 
 
+def test_texts_of_one_template_rarely_share_a_signature():
+    """Made-up notices that differ in two numbers only, and yet in too many shingles to be similar."""
+    rng = random.Random(1)
+    texts = [f"your order from our shop will arrive on day {rng.randrange(10**6)} at {rng.randrange(10**6)}" for _ in range(2000)]
+    groups = Counter()
+    for own in _sets(pa.array(texts), 4):
+        groups.update(set(signatures(own, 0.85).tolist()))
+    assert sum(n * (n - 1) // 2 for n in groups.values()) < len(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = odd_texts()
     ids = [None, 5, 5, *range(10, 7 + len(texts))]
