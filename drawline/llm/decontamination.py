@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drawline.llm.rows import unwrapped, wrapped
 from drawline.llm.words import LETTERS_DIGITS, windows, word_hashes
 
 WINDOW = 10
@@ -174,6 +175,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **how) -> DataFrame:
-    """The documents that hold no window of the benchmark, all columns kept."""
-    dirty = benchmark_hits(docs, benchmark, **how).where("n_hit > 0").select(F.col("row").alias("_row")).distinct()
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(dirty, "_row", "left_anti").select(docs.columns)
+    """The documents that hold no window of the benchmark, all columns kept.
+
+    Documents without words, or without text, stay, and so do all documents if the benchmark is empty. Repeated rows stay
+    or go together. An empty table gives an empty one.
+    """
+    dirty = benchmark_hits(docs, benchmark, **how).where("n_hit > 0").select("row").distinct()
+    return unwrapped(wrapped(docs).join(dirty, "row", "left_anti"), docs)

@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drawline.llm.rows import wrapped
 from drawline.session import cut_lineage
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -69,14 +70,14 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int =
     others. Rows alike in doc_id and text are one document to the rule and are treated alike. Columns named n_lines or
     n_dropped are replaced. An empty table gives an empty result.
     """
-    keep = keep_bitmaps(docs, min_chars, min_docs).withColumnRenamed("row", "_row").withColumnRenamed("keep", "_keep")
-    joined = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(keep, "_row", "left")
-    left = F.filter(_lines(F.col("text")), lambda line, i: _kept(F.col("_keep"), i))
-    split = joined.withColumn("_left", F.when(F.col("_keep").isNotNull(), left))
-    n_lines = F.size(_lines(F.col("text"))).cast("bigint")
-    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    text = F.col("doc")["text"]
+    joined = wrapped(docs).join(keep_bitmaps(docs, min_chars, min_docs), "row", "left")
+    left = F.filter(_lines(text), lambda line, i: _kept(F.col("keep"), i))
+    split = joined.withColumn("left", F.when(F.col("keep").isNotNull(), left))
+    n_lines = F.size(_lines(text)).cast("bigint")
+    kept = {"text": F.when(F.col("left").isNull(), text).otherwise(F.array_join("left", "\n"))}
     return split.select(
-        *[F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n")).alias("text") if c == "text" else F.col(c) for c in others],
+        *[kept.get(c, F.col("doc")[c]).alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
         n_lines.alias("n_lines"),
-        F.when(F.col("_left").isNull(), F.lit(0)).otherwise(n_lines - F.size("_left")).cast("bigint").alias("n_dropped"),
+        F.when(F.col("left").isNull(), F.lit(0)).otherwise(n_lines - F.size("left")).cast("bigint").alias("n_dropped"),
     )

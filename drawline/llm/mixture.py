@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drawline.llm.rows import unwrapped, wrapped
 from drawline.session import cut_lineage
 
 BLOCK = 50_000  # documents that one task balances at once
@@ -149,9 +150,12 @@ def _balanced(rated: DataFrame, seed: int, level: int) -> DataFrame:
 
 
 def mixed(docs: DataFrame, **how) -> DataFrame:
-    """The documents of the mix, all columns kept, each as often as ``mixture`` takes it."""
-    copies = mixture(docs, **how).groupBy("row").agg(F.sum("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(copies.withColumnRenamed("row", "_row"), "_row")
-    # Rows alike in id and text share a key, and _copies counts all of them.
-    taken = taken.dropDuplicates(["_row"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return taken.select(docs.columns)
+    """The documents of the mix, all columns kept, each as often as ``mixture`` takes it.
+
+    Documents without words add nothing to a mix; how often they are taken follows their source's rate like any other's.
+    Of rows alike in doc_id and text, one stands for all. An empty table gives an empty one.
+    """
+    copies = mixture(docs, **how).groupBy("row").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    # Rows alike in id and text share a key, and copies counts all of them.
+    taken = wrapped(docs).join(copies, "row").dropDuplicates(["row"])
+    return unwrapped(taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))), docs)

@@ -1,8 +1,9 @@
 """Shuffling a corpus into equal shards: a two-pass external shuffle.
 
 The first pass scatters documents by a seeded hash into buckets small enough for a task's memory. The second loads
-each bucket, shuffles it by Fisher-Yates and writes it. The buckets one after the other are the shuffled corpus; its
-documents are dealt to the shards in turn.
+each bucket, shuffles it by Fisher-Yates and writes it. The buckets one after the other are the shuffled corpus, and
+each shard is a range of it. So a bucket belongs to one shard or two, and a shard's files can be written from the buckets
+as they are.
 """
 
 from __future__ import annotations
@@ -35,18 +36,23 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 17, bucket
         np.random.default_rng([seed, key[0].as_py()]).shuffle(order)  # numpy's shuffle is Fisher-Yates
         return bucket.select(["bucket", "doc"]).take(pa.array(order)).append_column("place", pa.array(np.arange(len(order))))
 
-    kind = docs.select(F.struct("*").alias("doc")).schema["doc"].dataType.simpleString()
-    mixed = scattered.groupBy("bucket").applyInArrow(shuffle, f"bucket bigint, doc {kind}, place bigint")
+    schema = scattered.select("bucket", "doc", F.lit(0).cast("bigint").alias("place")).schema
+    mixed = scattered.groupBy("bucket").applyInArrow(shuffle, schema)
     mixed = cut_lineage(mixed, docs.sparkSession, "shuffled")
 
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = mixed.groupBy("bucket").agg(F.count("*").alias("n"))
     bases = counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    fewer, longer = divmod(mixed.count(), shards)  # the first shards have one document more
     if buckets <= BROADCAST_BUCKETS:
         bases = F.broadcast(bases)
     at = F.col("base") + F.col("place")
+    behind = at - longer * (fewer + 1)
+    in_longer = (behind < 0) | F.lit(not fewer)
+    shard = F.when(in_longer, F.floor(at / (fewer + 1))).otherwise(longer + F.floor(behind / max(fewer, 1)))
+    slot = F.when(in_longer, at % (fewer + 1)).otherwise(behind % max(fewer, 1))
     return mixed.join(bases, "bucket").select(
         *[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")],
-        (at % shards).cast("int").alias("shard"),
-        F.floor(at / shards).alias("slot"),
+        shard.cast("int").alias("shard"),
+        slot.cast("bigint").alias("slot"),
     )

@@ -1,18 +1,21 @@
 """Shards, mixtures, fingerprints, token files and languages."""
 
 import json
+import math
 import os
 import random
 import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from drawline.llm import language, mixture, queries, shards, token_files
 from drawline.llm.order_minhash import fingerprint, likeness, spliced
+from drawline.llm.words import mix
 from tests.llm.made import odd_texts, sha, table, words
 
 
@@ -35,6 +38,17 @@ def test_shards_hold_all_rows_evenly(spark):
     assert shards.shuffle_into_shards(table(spark, [])).count() == 0
 
 
+def test_shard_job(spark, testdata):
+    docs = documents(spark, root := f"{testdata}/odd")
+    rows = queries.shuffled_shards(spark, root).collect()
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in rows} == {
+        i: (len((d["text"] or "").encode()) + 1, zlib.crc32((d["text"] or "").encode())) for i, d in docs.items()
+    }
+    assert {(r["law"], r["grown_shard"]) for r in rows} == {("rows", None)}
+    sizes = Counter(r["shard"] for r in rows)
+    assert sorted(sizes) == list(range(8)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
     """Targets by resharing the excess until no source is above its limit."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
@@ -95,6 +109,28 @@ def test_fingerprints_of_edited_texts(spark, testdata):
     assert sum(r["near_edited"] > r["near_next"] for r in long) > 0.95 * len(long)
 
 
+def plain_fingerprint(text):
+    """For each slot, the two smallest numbered 8-byte runs that fall into it, hashed in the order of the text."""
+    whole, odd, mask = text.encode().ljust(8, b"\0"), 0x9E3779B97F4A7C15, 2**64 - 1
+    one = lambda x: int(mix(np.array([x & mask], np.uint64))[0])
+    slots, seen = defaultdict(list), Counter()
+    for place in range(len(whole) - 7):
+        run = (int.from_bytes(whole[place : place + 8], "big") * odd & mask) >> 24
+        value = one(run * odd + seen[run])
+        seen[run] += 1
+        slots[value >> 59].append((value, place))
+    out = []
+    for slot in range(32):
+        first = sorted(sorted(slots[slot])[:2], key=lambda x: x[1])
+        out.append(one(first[0][0] * odd + first[-1][0]) >> 32 | 1 if first else 0)
+    return out
+
+
+@pytest.mark.parametrize("text", ["a", "abcabcabcabcabcabc", "short text", "ab" * 400, " ".join(f"word{i * i % 97}" for i in range(300))])
+def test_fingerprints_equal_plain_ones(text):
+    assert fingerprint(text).tolist() == plain_fingerprint(text)
+
+
 def test_order_matters_to_fingerprints():
     text = " ".join(f"word{i * 7919 % 1000}" for i in range(400))
     half = len(text) // 2
@@ -164,6 +200,46 @@ def test_languages_of_held_out_documents(spark, testdata):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def plain_chances(net, text):
+    """Probabilities per byte of one text, one gated unit and byte at a time in each direction."""
+    sigmoid, data, states = lambda x: (math.tanh(x) + 1) / 2, text.encode(), []
+    hidden = net.again.shape[2]
+    for d, order in enumerate((data, data[::-1])):
+        state, own = np.zeros(hidden), []
+        for byte in order:
+            past, entered = net.again[d].astype(float) @ state, net.enter[d][:, byte].astype(float)
+            new = []
+            for h in range(hidden):
+                update, reset = (sigmoid(entered[g * hidden + h] + past[g * hidden + h]) for g in (0, 1))
+                candidate = math.tanh(entered[2 * hidden + h] + reset * past[2 * hidden + h])
+                new.append(update * state[h] + (1 - update) * candidate)
+            state = np.array(new)
+            own.append(state)
+        states.append(own if d == 0 else own[::-1])
+    scores = np.array([net.leave[0] @ a + net.leave[1] @ b + net.bias[:, 0] for a, b in zip(*states)])
+    return np.exp(scores) / np.exp(scores).sum(1, keepdims=True)
+
+
+def test_network_equals_a_plain_one_and_its_gradients_hold():
+    net = language.train(["the cat and the dog " * 5, "der Hund und die Katze " * 5], ["en", "de"], epochs=3)
+    texts = ["a small test", "ein Versuch!"]
+    chunks = np.array([list(t.encode()) for t in texts]).T
+    chances = language._chances(language._scores(net, chunks))
+    assert all(np.allclose(chances[:, :, i], plain_chances(net, t), atol=1e-4) for i, t in enumerate(texts))
+
+    label, mask, rng = np.array([1, 0]), np.ones(chunks.shape, np.float32), np.random.default_rng(3)
+    loss = lambda: -np.log(language._chances(language._scores(net, chunks))[:, label, np.arange(2)].astype(float)).mean()
+    for weight, slope in zip(net.weights(), language._gradients(net, chunks, mask, label)):
+        way = (rng.choice([-1, 1], weight.shape) * 0.01).astype(np.float32)
+        kept = weight.copy()
+        ends = []
+        for sign in (1, -1):
+            weight[...] = kept + sign * way
+            ends.append(loss())
+        weight[...] = kept
+        assert (ends[0] - ends[1]) / 2 == pytest.approx((slope * way).sum(), rel=0.03, abs=2e-5)
+
+
 def test_language_of_odd_texts(spark):
     docs = table(spark, odd_texts())
     net = language.train(["the cat and the dog " * 20, "der Hund und die Katze " * 20], ["en", "de"], epochs=40)
