@@ -19,12 +19,21 @@ from drawline.sources.tables import LendingTables
 from drawline.streaming.sinks import read_table, upsert_by_key
 
 
+def activities_of(activities: DataFrame, entries: DataFrame) -> DataFrame:
+    """The activities in the range of ids that a batch of entries belongs to.
+
+    Activities are stored in the order of their ids, so a scan skips the parts of the table outside the range.
+    """
+    low, high = entries.agg(F.min("activity_id"), F.max("activity_id")).first()
+    return activities.where(F.col("activity_id").between(low, high))
+
+
 def merge_enriched_entries(t: LendingTables, batch: DataFrame, target: str) -> None:
     """Merge a batch of new or corrected entries into the enriched financial ledger table at ``target``.
 
     Every entry id of the batch is replaced; an entry whose new version no longer qualifies is removed.
     """
-    enriched = ledger.ledger_enrich(t.replace(entries=batch))
+    enriched = ledger.ledger_enrich(t.replace(entries=batch, activities=activities_of(t.activities, batch)))
     upsert_by_key(enriched, target, ["entry_id"], replaced=batch.select("entry_id"))
 
 

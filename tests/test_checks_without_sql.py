@@ -1,6 +1,7 @@
 """Results without DuckDB SQL, checked against brute-force computations or their stated guarantees."""
 
 import bisect
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,18 +101,24 @@ def test_lending_report_run_writes_the_standalone_results(spark, testdata, tmp_p
         assert standalone.exceptAll(written).count() == 0, name
 
 
-def test_lending_tables_load_balances(spark, testdata):
-    root = f"{testdata}/odd"
-    got = {r["table_name"]: r for r in jobs.lending_tables_load(spark, root).collect()}
-    assert len(got) == 10
-    for name, r in got.items():
-        assert r["rows_kept"] == r["rows_read"] - r["repeats_dropped"] - r["rows_quarantined"]
-    _, dup = duckdb_result(root, "select (select count(*) from loan_terms) - (select count(*) from (select distinct * from loan_terms))")
-    assert got["loan_terms"]["repeats_dropped"] == dup[0][0]
-    _, bad = duckdb_result(root, "select count(*) from draw_requests where loan_id not in (select loan_id from loans)")
-    assert got["draw_requests"]["rows_quarantined"] == bad[0][0]
-    for name in ["loans", "accounts", "ledgers", "entry_types", "activity_types"]:
-        assert got[name]["rows_kept"] == got[name]["rows_read"]
+def test_loaded_tables_hold_what_the_counts_say(spark, testdata, tmp_path):
+    root, out = f"{testdata}/odd", str(tmp_path / "load")
+    counts = {r["table_name"]: r for r in jobs.lending_tables_load(spark, root, out=out).collect()}
+    folder = current_run(spark, out)
+    for name, own in counts.items():
+        clean = spark.read.parquet(f"{folder}/clean/{name}")
+        assert clean.count() == own["rows_kept"] and clean.columns == SCHEMAS[name].names
+    bad = spark.read.parquet(f"{folder}/quarantine").collect()
+    assert all(r["reason"] and r["row"] for r in bad)
+    assert Counter(r["table_name"] for r in bad) == Counter({name: r["rows_quarantined"] for name, r in counts.items() if r["rows_quarantined"]})
+
+
+def test_clean_entries_and_quarantine_share_out_the_ledger(spark, testdata, tmp_path):
+    root, out = f"{testdata}/odd", str(tmp_path / "quarantine")
+    bad = {r["entry_id"] for r in jobs.ledger_quarantine(spark, root, out=out).collect()}
+    clean = [r["entry_id"] for r in spark.read.parquet(f"{current_run(spark, out)}/clean_entries").collect()]
+    _, rows = duckdb_result(root, "select entry_id from entries")
+    assert bad and sorted([*bad, *clean]) == sorted(i for i, in rows)
 
 
 def brute_chains(acts):

@@ -6,8 +6,11 @@ Plans that matter for large tables are made with automatic broadcasts off, as no
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from drawline.plans import jobs
+from drawline.plans.incremental import activities_of
+from drawline.sources.tables import load_lending_tables
 
 PLAIN_JOBS = [
     "principal_at_draw", "principal_by_month", "headroom_at_draw", "utilization_all_draws", "overlimit_draws",
@@ -17,6 +20,7 @@ PLAIN_JOBS = [
     "activity_volume_by_month", "funded_draws", "next_funded_draw", "draw_gap_summary", "roll_rate_matrix",
     "installment_default_spells", "first_default", "loan_maturity", "reference_integrity_report",
     "survival_table_long", "kaplan_meier_default", "vintage_default_rates", "default_hazard_by_month",
+    "average_daily_principal_by_month", "loan_npv", "delinquency_aging_by_month", "loss_given_default",
 ]
 
 
@@ -69,7 +73,7 @@ def joins(text: str) -> list[tuple[list[str], str, list[str]]]:
     return found
 
 
-@pytest.mark.parametrize("name", ["point_in_time_principal", "payment_breakdown"])
+@pytest.mark.parametrize("name", ["point_in_time_principal", "payment_breakdown", "loan_npv", "average_daily_principal_by_month", "loss_given_default"])
 def test_entries_are_summed_before_they_meet_loans(large, testdata, name):
     found = joins(plan(getattr(jobs, name)(large, f"{testdata}/sf0.001")))
     with_loans = [below for _, _, below in found if any("loans.parquet" in line for line in below)]
@@ -86,3 +90,13 @@ def test_the_ledger_is_read_once(large, testdata, name):
 def test_scans_read_only_needed_columns(spark, testdata):
     text = plan(jobs.draw_id_range(spark, f"{testdata}/sf0.001"))
     assert "ReadSchema: struct<draw_request_id:bigint,loan_id:bigint,pending:boolean>" in text
+
+
+def test_a_merge_reads_only_the_activities_of_its_batch(spark, testdata):
+    t = load_lending_tables(spark, f"{testdata}/sf0.001")
+    batch = t.entries.orderBy("activity_id").limit(20)
+    low, high = batch.agg(F.min("activity_id"), F.max("activity_id")).first()
+    own = activities_of(t.activities, batch)
+    assert f"GreaterThanOrEqual(activity_id,{low}), LessThanOrEqual(activity_id,{high})" in plan(own)
+    assert own.join(batch, "activity_id").count() == t.activities.join(batch, "activity_id").count()
+    assert activities_of(t.activities, batch.limit(0)).count() == 0
