@@ -115,7 +115,8 @@ def test_loaded_tables_hold_what_the_counts_say(spark, testdata, tmp_path):
 
 def test_clean_entries_and_quarantine_share_out_the_ledger(spark, testdata, tmp_path):
     root, out = f"{testdata}/odd", str(tmp_path / "quarantine")
-    bad = {r["entry_id"] for r in jobs.ledger_quarantine(spark, root, out=out).collect()}
+    # An entry without an amount is listed and stays in the ledger, where it counts as nothing.
+    bad = {r["entry_id"] for r in jobs.ledger_quarantine(spark, root, out=out).where("reason != 'null_amount'").collect()}
     clean = [r["entry_id"] for r in spark.read.parquet(f"{current_run(spark, out)}/clean_entries").collect()]
     _, rows = duckdb_result(root, "select entry_id from entries")
     assert bad and sorted([*bad, *clean]) == sorted(i for i, in rows)
