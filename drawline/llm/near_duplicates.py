@@ -8,7 +8,7 @@ texts made from one template rarely share one unless they are similar. Sets are
 equal size, which fix k.
 
 1. Every document gives its set's fingerprint and its signatures. Documents with equal sets are one node from here on.
-2. Signatures that only one node has are dropped.
+2. Signatures that only one node has are dropped. The rows of the most frequent ones are spread over tasks meanwhile.
 3. In every signature's group each node is compared with the group's most central node only, so a group of n copies
    costs n comparisons, not n * n.
 4. Pairs of a group that are still in different components are compared too, unless their sketches rule out the
@@ -43,6 +43,7 @@ BAND = 1.3  # ratio of the largest to the smallest set size of a class
 MOST_SIGNATURES = 20  # of a set in one class and partitioning, if it may differ in fewer elements than that
 LEVELS = 4  # independent partitionings for sets that leave too many partitions empty
 SKETCH_LONGS = 16
+FREQUENT = 1000  # signatures at most whose rows are spread over tasks
 _TINY = 1e-9
 
 
@@ -179,6 +180,20 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row")
 
 
+def _shared(signed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct rows (signature, node) of signatures that several nodes have.
+
+    Rows meet by signature. One signature may stand for a large part of the corpus; the most frequent ones, which any
+    with a thousandth of all rows are among, count as shared without a look at their nodes, so that their rows need not meet.
+    """
+    top = signed.agg(F.expr(f"approx_top_k(signature, {FREQUENT}, {10 * FREQUENT})").alias("top"))
+    frequent = scratch.keep(top.select(F.inline("top")).where("count > 1").select(F.col("item").alias("signature"), F.lit(True).alias("frequent")), "frequent")
+    spread = signed.join(F.broadcast(frequent), "signature", "left").select("signature", "node", F.when(F.col("frequent"), F.col("node")).alias("spread"))
+    group = Window.partitionBy("signature", "spread")
+    several = F.col("spread").isNotNull() | (F.min("node").over(group) != F.max("node").over(group))
+    return spread.withColumn("several", several).where("several").select("signature", "spread", "node").distinct().drop("spread")
+
+
 def _sketch(shingles: np.ndarray) -> np.ndarray:
     bits = (64 * SKETCH_LONGS).bit_length() - 1
     odd = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1
@@ -231,10 +246,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     scratch = Scratch(spark)
     full = scratch.keep(_fingerprints(docs, shingle, similarity), "fingerprints")
     signed = full.select(F.explode("signatures").alias("signature"), "node")
-    group = Window.partitionBy("signature")
-    several = F.min("node").over(group) != F.max("node").over(group)
-    shared = signed.withColumn("several", several).where("several").select("signature", "node").distinct()
-    shared = scratch.keep(shared, "signatures")
+    shared = scratch.keep(_shared(signed, scratch), "signatures")
     # The signatures take far more space than the rest, and most of them are of no more use.
     prints = scratch.keep(full.select("row", "doc_id", "n_shingles", "node", (F.size("signatures") > 0).alias("signed")), "documents")
     scratch.remove("fingerprints")

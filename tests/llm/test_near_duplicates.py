@@ -1,11 +1,12 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from drawline.llm.near_duplicates import _sets, keep_one_of_each, near_duplicates, signatures
+from drawline.llm.near_duplicates import _sets, _shared, keep_one_of_each, near_duplicates, signatures
+from drawline.llm.scratch import Scratch
 from tests.llm.made import odd_texts, table, words
 
 
@@ -65,6 +66,21 @@ def test_texts_of_one_template_rarely_share_a_signature():
     assert sum(n * (n - 1) // 2 for n in groups.values()) < len(texts)
 
 
+def test_shared_signatures_where_one_is_in_a_third_of_all_rows(spark):
+    rng = random.Random(3)
+    rows = [(7, n) for n in range(2000)] + [(rng.randrange(100, 4000), rng.randrange(5000)) for _ in range(4000)]
+    rows += rng.choices(rows, k=500)
+    nodes = defaultdict(set)
+    for signature, node in rows:
+        nodes[signature].add(node)
+    signed = spark.createDataFrame(rows, "signature long, node long").repartition(5)
+    found = [tuple(r) for r in _shared(signed, Scratch(spark)).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) >= {(s, n) for s, own in nodes.items() if len(own) > 1 for n in own}
+    # A frequent signature may stay though only one node has it.
+    assert set(found) <= set(rows) and sum(len(nodes[s]) == 1 for s, _ in found) <= 1000
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = odd_texts()
     ids = [None, 5, 5, *range(10, 7 + len(texts))]
