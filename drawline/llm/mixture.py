@@ -74,19 +74,23 @@ def fly(size: np.ndarray, chance: np.ndarray, rng: np.random.Generator) -> np.nd
 
 
 def land(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """The two documents at most that are left, decided so that the words come nearest to their expected sum.
+    """The two documents at most that are left, decided so that the number of documents comes nearest to its expected sum.
 
-    If one of them is long, the sum may still be far off. Then others change sides, the best fitting first, as long as
-    that brings it nearer.
+    Then the words may still be far off. As long as it brings them nearer, a document that was taken and one that was not
+    change places, the best fitting two first. Where no such two are left, single documents change sides.
     """
     left = np.flatnonzero((chance > 0) & (chance < 1))
     if not len(left):
         return chance
     options = np.array(np.meshgrid(*[[0.0, 1.0]] * len(left))).reshape(len(left), -1).T
     errors = (options - chance[left]) @ size[left]
-    best = np.argmin(np.abs(errors))
+    counts = np.abs((options - chance[left]).sum(axis=1)).round(9)
+    best = np.lexsort((np.abs(errors), counts))[0]
     chance, error = chance.copy(), errors[best]
     chance[left] = options[best]
+    while (pair := _best_exchange(size, chance, error)) is not None:
+        out, into = pair
+        chance[out], chance[into], error = 0.0, 1.0, error + size[into] - size[out]
     while True:
         change = np.where(chance == 1, -size, size)
         i = np.argmin(np.abs(error + change))
@@ -95,6 +99,20 @@ def land(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
         chance[i], error = 1 - chance[i], error + change[i]
 
 
+def _best_exchange(size: np.ndarray, chance: np.ndarray, error: float) -> tuple[int, int] | None:
+    """The taken document and the other one whose exchange leaves the smallest error; None if none makes it smaller."""
+    taken, others = np.flatnonzero(chance == 1), np.flatnonzero(chance == 0)
+    if not len(taken) or not len(others):
+        return None
+    others = others[np.argsort(size[others], kind="stable")]
+    wanted = size[taken] - error
+    above = np.searchsorted(size[others], wanted).clip(0, len(others) - 1)
+    near = np.stack([(above - 1).clip(0), above])
+    errors = np.abs(size[others][near] - wanted)
+    side, i = np.unravel_index(np.argmin(errors), errors.shape)
+    return (taken[i], others[near[side, i]]) if errors[side, i] < abs(error) - _EDGE else None
+
+
 def mixture(
     docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17
 ) -> DataFrame:

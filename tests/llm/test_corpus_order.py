@@ -83,6 +83,28 @@ def test_mixture_meets_its_targets(spark, testdata):
     assert {(r["doc_id"], r["taken"]) for r in rows} == {(r["doc_id"], r["taken"]) for r in again}
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_a_draw_keeps_words_and_documents(seed):
+    """Also where one document is longer than many others together, and may be left to the end."""
+    rng = np.random.default_rng(seed)
+    size = np.concatenate([rng.integers(0, 400, 3000), [0, 0, 20_000]]).astype(np.int64)
+    rng.shuffle(size)
+    chance = np.full(len(size), rng.uniform(0.1, 0.9))
+    flown = mixture.fly(size, chance, rng)
+    assert ((flown > 0) & (flown < 1)).sum() <= 2
+    assert flown.sum() == pytest.approx(chance.sum()) and flown @ size == pytest.approx(chance @ size)
+    landed = mixture.land(size, flown)
+    assert set(landed) <= {0.0, 1.0}
+    assert abs(landed.sum() - chance.sum()) <= 1 and abs(landed @ size - chance @ size) <= 1
+
+
+def test_landing_of_few_documents():
+    """With nothing to exchange, a document changes sides if that brings the words nearer."""
+    assert mixture.land(np.array([10]), np.array([0.4])).tolist() == [0.0]
+    assert mixture.land(np.array([10, 10]), np.array([0.7, 0.8])).sum() in (1, 2)
+    assert mixture.land(np.array([5, 7]), np.array([1.0, 0.0])).tolist() == [1.0, 0.0]
+
+
 def test_mixed_documents_repeat(spark):
     docs = table(spark, odd_texts() * 3)
     copies = {r["doc_id"]: r["copies"] for r in mixture.mixture(docs).collect()}
