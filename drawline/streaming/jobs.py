@@ -6,9 +6,9 @@ static DataFrames. Progress and aggregation state live in the checkpoint folder,
 left off without losing or double-counting rows. After every micro-batch the changed rows are merged by key into
 the output table (``sinks.upsert_by_key``).
 
-* Sums (balances, daily deltas) use Spark's stateful streaming aggregation in update mode: every emitted row holds
-  the absolute aggregate, so re-merging a replayed batch changes nothing. No watermark is set, because late rows
-  must still count; the state holds one row per loan (or loan and day).
+* Sums (balances, daily deltas) are stored per batch and added up on reading (``current_totals``). A replayed batch
+  replaces its own sums, late rows count like any others, and each batch reads only the activities in its range of ids.
+  Batches are numbered by the checkpoint, so an output folder belongs to one checkpoint: start both anew together.
 * First default is the streaming minimum of (installment id, due date, default flag) over flagged installments.
 * The draw sequence appends each batch's six lowest funded ids per loan and picks the lowest six on reading. The
   per-loan limit runs before the shuffle, so a hot credit line costs six rows per task.
@@ -16,16 +16,19 @@ the output table (``sinks.upsert_by_key``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from drawline.operators import draws
 from drawline.operators.joins import lookup
 from drawline.operators.ledger import LEDGER, PRODUCT_ID, entry_account_lookup
+from drawline.plans.incremental import activities_of
 from drawline.sources.tables import SCHEMAS, TOTAL, LendingTables
 from drawline.streaming.sinks import read_table, upsert_by_key
 
+BATCH = "_batch"
+
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of new Parquet files of one lending table in a folder, with the table's declared schema."""
@@ -36,12 +39,12 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
 
 
 def ledger_stream_lines(entries: DataFrame, t: LendingTables) -> DataFrame:
-    """Streaming entries joined to the static ledger tables, with the signed principal delta.
+    """A batch of entries joined to the other ledger tables, with the signed principal delta.
 
     Loans are joined after the sums, so that a busy loan's entries are added up before they meet it.
     """
     ledgers = t.ledgers.where(F.col("ledger") == F.lit(LEDGER))
-    activities = t.activities.join(lookup(t.activity_types), "activity_type_id", "inner").select(
+    activities = activities_of(t.activities, entries).join(lookup(t.activity_types), "activity_type_id", "inner").select(
         "activity_id", F.col("source_id").alias("loan_id"), "accounting_date"
     )
     sign = F.col("debit_principal").cast("int") - F.col("credit_principal").cast("int")
@@ -67,30 +70,46 @@ def _start(df: DataFrame, output: str, checkpoint: str, keys: list[str], mode: s
     return writer.start()
 
 
+def _start_sums(
+    entries: DataFrame, t: LendingTables, output: str, checkpoint: str, keys: list[str], sums: list[Column], available_now: bool
+) -> StreamingQuery:
+    """Store the sums of each batch of entries per key, where no key is null."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = ledger_stream_lines(batch, t).dropna(subset=keys)
+        found = _of_product(lines.groupBy(*keys).agg(*sums), t)
+        upsert_by_key(found.withColumn(BATCH, F.lit(batch_id).cast("long")), output, [BATCH, *keys])
+
+    writer = entries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def current_totals(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
+    """The totals per key of all batches that a balance or daily movement stream has stored."""
+    stored = read_table(spark, output).drop(BATCH)
+    sums = [F.sum(c).cast(stored.schema[c].dataType).alias(c) for c in stored.columns if c not in keys]
+    return stored.groupBy(*keys).agg(*sums)
+
+
 def ledger_balance_stream(
     spark: SparkSession, t: LendingTables, source: str, output: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Per-loan principal outstanding and ledger row count, kept current as entries arrive."""
-    lines = ledger_stream_lines(file_stream(spark, source, "entries", max_files_per_trigger), t)
-    agg = lines.groupBy("loan_id").agg(
-        F.sum("delta").cast(TOTAL).alias("principal"), F.count(F.lit(1)).alias("ledger_rows")
-    )
-    return _start(_of_product(agg, t), output, checkpoint, ["loan_id"], "update", available_now)
+    """Per-loan principal outstanding and ledger row count, kept current as entries arrive; see ``current_totals``."""
+    entries = file_stream(spark, source, "entries", max_files_per_trigger)
+    sums = [F.sum("delta").cast(TOTAL).alias("principal"), F.count(F.lit(1)).alias("ledger_rows")]
+    return _start_sums(entries, t, output, checkpoint, ["loan_id"], sums, available_now)
 
 
 def daily_principal_delta_stream(
     spark: SparkSession, t: LendingTables, source: str, output: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Per loan and posting day, the net principal movement, kept current as entries arrive (late rows count)."""
-    lines = ledger_stream_lines(file_stream(spark, source, "entries", max_files_per_trigger), t)
-    agg = (
-        lines.where(F.col("accounting_date").isNotNull())
-        .groupBy("loan_id", "accounting_date")
-        .agg(F.sum("delta").cast(TOTAL).alias("delta"))
-    )
-    return _start(_of_product(agg, t), output, checkpoint, ["loan_id", "accounting_date"], "update", available_now)
+    """Per loan and posting day, the net principal movement, kept current as entries arrive; see ``current_totals``."""
+    entries = file_stream(spark, source, "entries", max_files_per_trigger)
+    sums = [F.sum("delta").cast(TOTAL).alias("delta")]
+    return _start_sums(entries, t, output, checkpoint, ["loan_id", "accounting_date"], sums, available_now)
 
 
 def first_default_stream(
