@@ -18,6 +18,8 @@ equal size, which fix k.
 
 Similarities are computed on whole sets, so the groups are those that all links would give. The links themselves are not
 listed: pairs that are in one group already are never compared.
+
+Signatures and sets are larger than the texts. Both are kept in parts, by ranges of hashes, and shuffled a part at a time.
 """
 
 from __future__ import annotations
@@ -43,7 +45,8 @@ BAND = 1.3  # ratio of the largest to the smallest set size of a class
 MOST_SIGNATURES = 20  # of a set in one class and partitioning, if it may differ in fewer elements than that
 LEVELS = 4  # independent partitionings for sets that leave too many partitions empty
 SKETCH_LONGS = 16
-FREQUENT = 1000  # signatures at most whose rows are spread over tasks
+FREQUENT = 1000  # signatures of a part at most whose rows are spread over tasks
+PARTS = 4  # ranges of hashes; each goes through its shuffles alone, so that these take a part of the disk space only
 _TINY = 1e-9
 
 
@@ -152,8 +155,18 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
+def _part_names(name: str) -> list[str]:
+    return [f"{name}_{part}" for part in range(PARTS)]
+
+
+def _part_lists(arrays: list[np.ndarray]) -> list[pa.Array]:
+    """A column of lists for each part: the hashes of every array that lie in its range."""
+    places = [np.searchsorted(_edges(PARTS), own, "right") for own in arrays]
+    return [_lists([own[place == part] for own, place in zip(arrays, places)]) for part in range(PARTS)]
+
+
 def _fingerprints(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """Rows (row, doc_id, n_shingles, node, signatures). A task gives a node's signatures once."""
+    """Rows (row, doc_id, n_shingles, node, signatures in parts). A task gives a node's signatures once."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -166,12 +179,12 @@ def _fingerprints(docs: DataFrame, shingle: int, similarity: float) -> DataFrame
                 signed.append(signatures(own, similarity) if node not in seen else np.zeros(0, np.uint64))
                 seen.add(node)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), _lists(signed)],
-                ["row", "doc_id", "n_shingles", "node", "signatures"],
+                [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *_part_lists(signed)],
+                ["row", "doc_id", "n_shingles", "node", *_part_names("signatures")],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row bigint, doc_id {kind}, n_shingles bigint, node bigint, signatures array<bigint>"
+    schema = f"row bigint, doc_id {kind}, n_shingles bigint, node bigint, " + ", ".join(f"{c} array<bigint>" for c in _part_names("signatures"))
     return docs.select(document_key(), "doc_id", "text").mapInArrow(work, schema)
 
 
@@ -201,36 +214,47 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _node_sets(docs: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
-    """Rows (node, shingles, size, sketch) for nodes (row, node), read from the text of one document each."""
+    """Rows (node, size, sketch, shingles in parts) for nodes (row, node), read from the text of one document each."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_sets(batch.column("text"), shingle))
             sizes = pa.array(map(len, sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), _lists(sets), sizes, _lists([_sketch(own) for own in sets])], ["node", "shingles", "size", "sketch"]
+                [batch.column("node"), sizes, _lists([_sketch(own) for own in sets]), *_part_lists(sets)],
+                ["node", "size", "sketch", *_part_names("shingles")],
             )
 
     # Rows alike lie together after the join already, so that only texts are shuffled, and no sets.
     texts = docs.select(document_key(), "text").join(nodes, "row").dropDuplicates(["row"]).select("node", "text")
-    schema = "node bigint, shingles array<bigint>, size bigint, sketch array<bigint>"
+    schema = "node bigint, size bigint, sketch array<bigint>, " + ", ".join(f"{c} array<bigint>" for c in _part_names("shingles"))
     return texts.mapInArrow(work, schema)
 
 
+def _may_differ(similarity: float) -> Column:
+    """The number of elements that may be in only one of the sets a and b if they are similar."""
+    return (1 - similarity) / (1 + similarity) * (F.col("size_a") + F.col("size_b")) + _TINY
+
+
 def _may_be_similar(similarity: float) -> Column:
     """Whether the sketches of a and b allow their sets to be similar."""
     differ = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
-    return differ <= (1 - similarity) / (1 + similarity) * (F.col("size_a") + F.col("size_b")) + _TINY
+    return differ <= _may_differ(similarity)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar."""
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return pairs.join(first, "a").join(second, "b").where(
-        common >= similarity * (F.size("x") + F.size("y") - common) - _TINY
-    ).select("a", "b")
+def _links(pairs: DataFrame, sets: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar, of pairs (a, b, spare) whose sets may differ in ``spare`` elements.
+
+    Sets are compared a part at a time. A pair goes as soon as the parts so far differ in more than that.
+    """
+    pairs = scratch.keep(pairs, name)
+    for part in _part_names("shingles"):
+        first = sets.select(F.col("node").alias("a"), F.col(part).alias("x"))
+        second = sets.select(F.col("node").alias("b"), F.col(part).alias("y"))
+        differ = F.size("x") + F.size("y") - 2 * F.size(F.array_intersect("x", "y"))
+        compared = pairs.join(first, "a").join(second, "b").select("a", "b", (F.col("spare") - differ).alias("spare"))
+        pairs = scratch.keep(compared, f"{name}-{part}").where("spare >= 0")
+    return pairs.select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -245,10 +269,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     spark = docs.sparkSession
     scratch = Scratch(spark)
     full = scratch.keep(_fingerprints(docs, shingle, similarity), "fingerprints")
-    signed = full.select(F.explode("signatures").alias("signature"), "node")
-    shared = scratch.keep(_shared(signed, scratch), "signatures")
+    parts = _part_names("signatures")
+    for part in parts:
+        scratch.keep(_shared(full.select(F.explode(part).alias("signature"), "node"), scratch), part)
+        scratch.remove("frequent")
+    shared = scratch.read(*parts)
     # The signatures take far more space than the rest, and most of them are of no more use.
-    prints = scratch.keep(full.select("row", "doc_id", "n_shingles", "node", (F.size("signatures") > 0).alias("signed")), "documents")
+    signed = F.greatest(*[F.size(part) for part in parts]) > 0
+    prints = scratch.keep(full.select("row", "doc_id", "n_shingles", "node", signed.alias("signed")), "documents")
     scratch.remove("fingerprints")
 
     nodes = shared.select("node").distinct().join(prints.where("signed"), "node")
@@ -264,9 +292,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     stars = shared.join(hubs, "signature").where("node != b").select(F.col("node").alias("a"), "b").distinct()
     a, b = _sides(sets.select("node", "size", "sketch"))
     stars = stars.join(a, stars["a"] == a["node_a"]).join(b, stars["b"] == b["node_b"]).where(_may_be_similar(similarity))
-    roots = connected_components(scratch.keep(_links(stars.select("a", "b"), sets, similarity), "links"))
+    roots = connected_components(_links(stars.select("a", "b", _may_differ(similarity).alias("spare")), sets, scratch, "stars"))
 
-    rest = scratch.keep(_links(_open_pairs(shared, sets, roots, similarity, scratch), sets, similarity), "more-links")
+    rest = _links(_open_pairs(shared, sets, roots, similarity, scratch), sets, scratch, "pairs")
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
     rows = prints.drop("signed").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -286,7 +314,7 @@ def _sides(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _open_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """Pairs (a, b) that share a signature, lie in different components and may still be similar."""
+    """Pairs (a, b, spare) that share a signature, lie in different components and may still be similar."""
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     several = scratch.keep(several.where("low != high").select("signature"), "open-groups")
@@ -295,7 +323,7 @@ def _open_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame, similarity
     a, b = _sides(placed)
     apart = (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
     pairs = a.join(b, (a["signature"] == b["signature"]) & apart & _may_be_similar(similarity))
-    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), _may_differ(similarity).alias("spare")).distinct()
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:

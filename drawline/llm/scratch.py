@@ -23,6 +23,10 @@ class Scratch:
         df.write.mode("errorifexists").parquet(folder)
         return self.spark.read.parquet(folder)
 
+    def read(self, *names: str) -> DataFrame:
+        """The rows of several kept tables of the same columns."""
+        return self.spark.read.parquet(*[self._folders[name] for name in names])
+
     def folder(self, name: str) -> str:
         """The path of a new folder for files that an operator's tasks write themselves."""
         self._folders[name] = scratch_path(self.spark, name)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from drawline.llm.near_duplicates import _sets, _shared, keep_one_of_each, near_duplicates, signatures
+from drawline.llm.near_duplicates import _fingerprints, _node_sets, _sets, _shared, keep_one_of_each, near_duplicates, signatures
 from drawline.llm.scratch import Scratch
 from tests.llm.made import odd_texts, table, words
 
@@ -94,3 +94,16 @@ def test_one_document_of_each_group_stays(spark):
 def test_empty_table(spark):
     assert near_duplicates(table(spark, [])).count() == 0
     assert keep_one_of_each(table(spark, [])).count() == 0
+
+
+def test_sets_and_signatures_come_in_even_parts(spark):
+    """Shuffles take one part at a time, so none may hold much more than its share."""
+    rng = random.Random(7)
+    docs = table(spark, [" ".join(f"w{rng.randrange(10**6)}" for _ in range(3000)) for _ in range(8)])
+    prints = _fingerprints(docs, 4, 0.85)
+    sets = _node_sets(docs, prints.select("row", "node"), 4)
+    for rows, name in [(prints, "signatures"), (sets, "shingles")]:
+        parts = [[x for r in rows.select(c).collect() for x in r[0]] for c in rows.columns if c.startswith(name)]
+        assert max(map(len, parts)) < 0.3 * sum(map(len, parts))
+        assert len(set().union(*parts)) == sum(map(len, parts))
+    assert sum(map(len, parts)) == 8 * 2997
