@@ -9,10 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job wants: adaptive execution with skew-join splitting (a master credit line holds a tenth of the
-# ledger) and UTC dates.
+# ledger) and UTC dates. Small partitions are merged up to 16 MB only: ledger rows take some twenty times as much memory in
+# a sort as they do in a shuffle file, and a task may sort several times.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
