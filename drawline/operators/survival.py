@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from drawline.functions.columns import month_offset, month_start, normalized_frequency, observed_as_of
 from drawline.operators.balances import N_MONTHS, principal_by_month
 from drawline.operators.draws import N_DRAWS
+from drawline.session import cut_lineage
 
 # The per-day and per-month frames below have one row per distinct day count or month: their size is bounded by
 # the calendar span of the data, not by the number of loans, so an ordered window over the whole frame is safe.
@@ -32,9 +33,15 @@ def survival_table(
     wide: DataFrame, daily: DataFrame, outcomes: DataFrame, as_of: str | None, n_months: int = N_MONTHS,
     n_draws: int = N_DRAWS,
 ) -> DataFrame:
-    """Per loan with terms and ledger rows: outcomes, frequency, funding dates and monthly principal."""
-    monthly = principal_by_month(daily, wide, as_of, n_months)
+    """Per loan with terms and ledger rows: outcomes, frequency, funding dates and monthly principal.
+
+    Draws and monthly principal are written in between: all these joins are on the loan, so Spark would run them, and
+    every sort that they need, within the same tasks, and the memory of these would add up.
+    """
+    spark = wide.sparkSession
     attrs = wide.select("loan_id", "repayment_frequency", *[f"funding{k}" for k in range(1, n_draws + 1)])
+    attrs = cut_lineage(attrs, spark, "first-draws")
+    monthly = cut_lineage(principal_by_month(daily, attrs, as_of, n_months), spark, "monthly-principal")
     return (
         monthly.join(attrs, "loan_id", "inner")
         .join(outcomes.select("loan_id", "default_date", "maturity_date", "current_default"), "loan_id", "left")
