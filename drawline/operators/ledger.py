@@ -6,7 +6,9 @@ outstanding is debits minus credits on the principal accounts (class AR with 'pr
 Join order matters at scale. The four lookups are tiny and broadcast after a size check; the ledger filter is applied
 through its broadcast join before entries meet activities, so only financial-ledger entries are shuffled to the
 activity join. Balances aggregate to one row per loan and day *before* meeting the loans table, so the master credit
-line (a tenth of the ledger) reaches that join as at most one row per calendar day.
+line (a tenth of the ledger) reaches that join as at most one row per calendar day. Results with a row per entry join
+the loans to the activities first, which are fewer, and the account codes last, so entries are shuffled once and as they
+are stored.
 """
 
 from __future__ import annotations
@@ -109,18 +111,36 @@ LEDGER_ENRICH_COLUMNS = [
 ]
 
 
-def ledger_rows(t: LendingTables, product_id: int | None = PRODUCT_ID, ledger: str | None = LEDGER) -> DataFrame:
-    """Ledger lines of loans in ``loans`` (of one product unless product_id is None), with loan attributes.
+def ledger_rows(
+    t: LendingTables, product_id: int | None = PRODUCT_ID, ledger: str | None = LEDGER, how: str = "inner"
+) -> DataFrame:
+    """Entries of loans in ``loans`` (of one product unless product_id is None), with the columns of all tables they join.
 
-    The join on the loan id is skewed by the master credit line; adaptive execution splits that partition.
+    ``how="left"`` keeps every entry, with NULLs for what it lacks. The join on the loan id is skewed by the master credit
+    line; adaptive execution splits that partition.
     """
+    ledgers = t.ledgers if ledger is None else t.ledgers.where(F.col("ledger") == F.lit(ledger))
     loans = product_loans(t, product_id).withColumnRenamed("loan_id", "source_id")
-    return ledger_lines(t, ledger).join(loans, "source_id", "inner").withColumnRenamed("source_id", "loan_id")
+    activities = t.activities.join(lookup(t.activity_types), "activity_type_id", "inner").join(loans, "source_id", "inner")
+    return (
+        t.entries.join(lookup(ledgers), "ledger_id", how)
+        .join(activities.withColumnRenamed("source_id", "loan_id"), "activity_id", how)
+        .join(entry_account_lookup(t), "entry_type_id", how)
+    )
 
 
-def ledger_enrich(t: LendingTables, product_id: int = PRODUCT_ID, ledger: str = LEDGER) -> DataFrame:
-    """One row per financial-ledger entry of a product-6 loan with loan, dates, activity type and both accounts."""
-    return ledger_rows(t, product_id, ledger).select(*LEDGER_ENRICH_COLUMNS)
+def ledger_enrich(
+    t: LendingTables, product_id: int = PRODUCT_ID, ledger: str = LEDGER, flag: str | None = None
+) -> DataFrame:
+    """One row per financial-ledger entry of a product-6 loan with loan, dates, activity type and both accounts.
+
+    With ``flag``, all other entries are returned too, and the column of that name tells which rows belong to the ledger.
+    """
+    if flag is None:
+        return ledger_rows(t, product_id, ledger).select(*LEDGER_ENRICH_COLUMNS)
+    # Each of these comes from another join and is never NULL where that join found a row.
+    found = F.col("ledger").isNotNull() & F.col("loan_id").isNotNull() & F.col("debit_account_id").isNotNull()
+    return ledger_rows(t, product_id, ledger, "left").select(*LEDGER_ENRICH_COLUMNS, found.alias(flag))
 
 
 def sort_ledger(enriched: DataFrame) -> DataFrame:

@@ -31,10 +31,11 @@ def activities_of(activities: DataFrame, entries: DataFrame) -> DataFrame:
 def merge_enriched_entries(t: LendingTables, batch: DataFrame, target: str) -> None:
     """Merge a batch of new or corrected entries into the enriched financial ledger table at ``target``.
 
-    Every entry id of the batch is replaced; an entry whose new version no longer qualifies is removed.
+    Every entry id of the batch is replaced; an entry whose new version no longer qualifies is removed. One pass over the
+    batch finds both kinds.
     """
-    enriched = ledger.ledger_enrich(t.replace(entries=batch, activities=activities_of(t.activities, batch)))
-    upsert_by_key(enriched, target, ["entry_id"], replaced=batch.select("entry_id"))
+    current = t.replace(entries=batch, activities=activities_of(t.activities, batch))
+    upsert_by_key(ledger.ledger_enrich(current, flag="in_ledger"), target, ["entry_id"], keep="in_ledger")
 
 
 def enriched_ledger(spark: SparkSession, target: str) -> DataFrame:

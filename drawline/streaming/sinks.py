@@ -33,23 +33,27 @@ def _log(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def upsert_by_key(batch: DataFrame, path: str, keys: list[str], replaced: DataFrame | None = None) -> None:
+def upsert_by_key(
+    batch: DataFrame, path: str, keys: list[str], replaced: DataFrame | None = None, keep: str | None = None
+) -> None:
     """Merge ``batch`` into the table at ``path``: rows with the same key are replaced, others are kept.
 
     ``replaced`` optionally names keys to remove unless the batch has them (for example entries whose corrected version
-    no longer qualifies for the table). A key has one row in a batch.
+    no longer qualifies for the table). Where the batch itself holds such keys, ``keep`` names its column that is false for
+    them. A key has one row in a batch.
     """
     spark = batch.sparkSession
-    rows = batch.withColumn(REMOVED, F.lit(False))
+    rows = batch.withColumn(REMOVED, F.lit(False) if keep is None else ~F.col(keep))
+    if keep is not None:
+        rows = rows.drop(keep)
     if replaced is not None:
         rows = rows.unionByName(replaced.select(*keys).distinct().withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
     log = _log(spark, path)
     newest = log.agg(F.max(VERSION)).first()[0] if log is not None else 0
     version = max(time.time_ns() // 1000, newest + 1)
-    rows.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(path)
-    spark.createDataFrame([(version, keys)], f"{VERSION} long, keys array<string>").coalesce(1).write.mode("append").parquet(
-        f"{path.rstrip('/')}/{LOG}"
-    )
+    rows.write.mode("append").parquet(f"{path.rstrip('/')}/{VERSION}={version}")
+    done = spark.range(0, 1, 1, 1).select(F.lit(version).cast("long").alias(VERSION), F.array(*map(F.lit, keys)).alias("keys"))
+    done.write.mode("append").parquet(f"{path.rstrip('/')}/{LOG}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -60,5 +64,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     keys = log.orderBy(F.col(VERSION).desc()).first()["keys"]
     rows = spark.read.parquet(path).withColumn(VERSION, F.col(VERSION).cast("long")).join(log.select(VERSION), VERSION, "left_semi")
     newest = Window.partitionBy(*keys).orderBy(F.col(VERSION).desc(), REMOVED)
-    rows = rows.withColumn("_place", F.row_number().over(newest)).where((F.col("_place") == 1) & ~F.col(REMOVED))
+    # Rows of a key are brought together first. Otherwise Spark also sorts them before the shuffle, to drop older rows there,
+    # and few keys have several rows in one task.
+    rows = rows.repartition(*keys).withColumn("_place", F.row_number().over(newest)).where((F.col("_place") == 1) & ~F.col(REMOVED))
     return rows.drop("_place", VERSION, REMOVED)
